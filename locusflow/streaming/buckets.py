@@ -1,0 +1,75 @@
+"""Keyed Parquet tables that a stream updates in place, one hash bucket at a time.
+
+Parquet has no row-level update, so a keyed table is stored partitioned by
+``bucket = pmod(xxhash64(key), buckets)``. A micro-batch rewrites only the buckets its
+keys fall in, with dynamic partition overwrite; untouched buckets are not read or
+written. Each rewrite is computed from the bucket's stored rows and the batch, so
+replaying a batch after a failure yields the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from locusflow.session import shared_dir
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """The bucket of a key (a NULL key has a bucket too)."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def read_buckets(spark: SparkSession, path: str, touched: list[int], schema) -> DataFrame:
+    """Stored rows of the ``touched`` buckets (none before the first write)."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*schema.fieldNames())
+
+
+def rewrite_buckets(
+    spark: SparkSession,
+    path: str,
+    changes: DataFrame,
+    stored_schema,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Rewrite the buckets touched by ``changes`` with ``merge(stored_rows, changes)``.
+
+    ``changes`` and the merged rows carry the ``bucket`` column; ``stored_schema`` is the
+    schema of the stored rows, ``bucket`` included. The merged rows are checkpointed
+    before the write so the overwrite never reads the folder it replaces. Returns the
+    merged rows of the touched buckets.
+    """
+    touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
+    if not touched:
+        return changes.limit(0)
+    stored = read_buckets(spark, path, touched, stored_schema)
+    shared_dir(spark)
+    merged = merge(stored, changes).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+    return merged
+
+
+def upsert_latest(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Stored rows whose key is not in ``changes``, plus ``changes`` (NULL keys match)."""
+    cols = stored.columns
+    c = changes.select(F.col(key).alias("_k")).distinct()
+    kept = stored.join(c, stored[key].eqNullSafe(c["_k"]), "left_anti")
+    return kept.select(*cols).unionByName(changes.select(*cols))
