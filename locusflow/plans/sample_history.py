@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locusflow.functions.ordering import epoch_micros
+from locusflow.operators.dedup import latest_per_key
 from locusflow.operators.history import VERSION_COLUMNS, replay_snapshots, snapshot
 from locusflow.plans.samples import (
     SAMPLE_COLUMNS,
@@ -25,7 +26,7 @@ from locusflow.plans.samples import (
 )
 from locusflow.session import new_run_dir
 from locusflow.sources.tables import publish_view, read_table
-from locusflow.sources.versions import latest_version, write_version
+from locusflow.sources.versions import complete_versions, latest_version, write_version
 
 HISTORY_COLUMNS = [*SAMPLE_COLUMNS, *VERSION_COLUMNS]
 
@@ -144,32 +145,55 @@ def scheduled_history(spark: SparkSession, log: DataFrame, root: str, cutoffs) -
     return out
 
 
-def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_per_version: int = 31) -> DataFrame:
+def _day_start(day: datetime.date):
+    return F.lit(datetime.datetime.combine(day, datetime.time())).cast("timestamp_ntz")
+
+
+def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_per_version: int = 92) -> DataFrame:
     """History after one snapshot run per load day, from the first to the last load day.
 
     Days are replayed set-wise in chunks of ``days_per_version``; each chunk's history
-    is a version labelled with its last day. After a stop the job resumes from the
-    newest complete version's day, so no day is applied twice or skipped.
+    is a version labelled with its last day. A version rewrites the whole history, so
+    versions are kept coarse (a quarter by default): the chunk size only sets how much
+    work a restart repeats, not the result. Next to it the job keeps the latest row of
+    every sample so far (``_state``), so a chunk reads only the log rows loaded in its
+    own days (a load-time range that Parquet statistics can skip to) plus that compact
+    state, never the whole log again. After a stop the job resumes from the newest
+    complete history version's day, so no day is applied twice or skipped.
     """
-    rows = log.where(F.col("sample_id").isNotNull()).withColumn("_day", F.to_date("loaded_at"))
-    bounds = rows.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
+    ties = ["analysis_id", "disease", "sample_type", "status"]
+    keyed = log.where(F.col("sample_id").isNotNull()).select(*SAMPLE_COLUMNS, "loaded_at")
+    bounds = keyed.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
     if bounds.lo is None:
         return spark.createDataFrame([], log.select(*SAMPLE_COLUMNS).schema).transform(
             lambda d: d.select(*SAMPLE_COLUMNS, *[F.lit(None).cast("string" if c == "scd_id" else "timestamp_ntz").alias(c) for c in VERSION_COLUMNS])
         )
+    first_day, last_day = bounds.lo.date(), bounds.hi.date()
+    state_root = f"{root}/_state"
     latest = latest_version(spark, root)
     done = datetime.date.fromisoformat(latest[0]) if latest else None
     history = spark.read.parquet(latest[1]) if latest else None
-    start = bounds.lo if done is None else done + datetime.timedelta(days=1)
-    while start <= bounds.hi:
-        end = min(start + datetime.timedelta(days=days_per_version - 1), bounds.hi)
-        chunk_rows = rows.where(F.col("_day") <= F.lit(end))
+    state = None
+    if done is not None:
+        state_path = dict(complete_versions(spark, state_root)).get(latest[0])
+        state = spark.read.parquet(state_path) if state_path else None
+    start = first_day if done is None else done + datetime.timedelta(days=1)
+    while start <= last_day:
+        end = min(start + datetime.timedelta(days=days_per_version - 1), last_day)
+        loaded = F.col("loaded_at") < _day_start(end + datetime.timedelta(days=1))
+        if done is not None:
+            loaded = loaded & (F.col("loaded_at") >= _day_start(start))
+        chunk = keyed.where(loaded).select(*SAMPLE_COLUMNS, F.to_date("loaded_at").alias("_day"))
+        if done is not None:
+            seen = state if state is not None else keyed.where(F.col("loaded_at") < _day_start(start))
+            chunk = chunk.unionByName(seen.select(*SAMPLE_COLUMNS, F.lit(done).alias("_day")))
         updated = replay_snapshots(
-            history, chunk_rows, "sample_id", "updated_at", ["analysis_id", "disease", "sample_type", "status"],
-            "_day", SAMPLE_COLUMNS, done_through=done,
+            history, chunk, "sample_id", "updated_at", ties, "_day", SAMPLE_COLUMNS, done_through=done,
         )
+        state_path = write_version(latest_per_key(chunk, ["sample_id"], "updated_at", ties), state_root, end.isoformat())
         path = write_version(updated.select(*HISTORY_COLUMNS), root, end.isoformat())
-        history, done, start = spark.read.parquet(path), end, end + datetime.timedelta(days=1)
+        history, state = spark.read.parquet(path), spark.read.parquet(state_path)
+        done, start = end, end + datetime.timedelta(days=1)
     return history
 
 

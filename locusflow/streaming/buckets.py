@@ -50,14 +50,16 @@ def rewrite_buckets(
     ``changes`` and the merged rows carry the ``bucket`` column; ``stored_schema`` is the
     schema of the stored rows, ``bucket`` included. The merged rows are checkpointed
     before the write so the overwrite never reads the folder it replaces. Returns the
-    merged rows of the touched buckets.
+    merged rows of the touched buckets, clustered by bucket.
     """
     touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
     if not touched:
         return changes.limit(0)
     stored = read_buckets(spark, path, touched, stored_schema)
     shared_dir(spark)
-    merged = merge(stored, changes).checkpoint(eager=True)
+    # One task per bucket writes one file per bucket; the checkpoint keeps that
+    # clustering, so per-bucket aggregates of the merged rows need no further shuffle.
+    merged = merge(stored, changes).repartition(len(touched), BUCKET).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
