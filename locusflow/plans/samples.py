@@ -98,6 +98,15 @@ GROUP BY r.sample_id, r.status, r.updated_at, r.loaded_at
 
 DISEASES_SQL = "SELECT DISTINCT disease FROM sample_log"
 
+SAMPLE_REANALYSES_SQL = """
+SELECT sample_id, count(DISTINCT analysis_id) AS analyses,
+       arg_min(analysis_id, (updated_at, analysis_id)) AS first_analysis_id, min(updated_at) AS first_seen,
+       arg_min(analysis_id, (-epoch_us(updated_at), analysis_id)) AS latest_analysis_id, max(updated_at) AS last_seen
+FROM sample_log
+WHERE sample_id IS NOT NULL AND analysis_id IS NOT NULL AND updated_at IS NOT NULL
+GROUP BY sample_id HAVING count(DISTINCT analysis_id) >= 2
+"""
+
 STALE_SAMPLES_SQL = f"""
 WITH r AS (SELECT max(updated_at) AS ref FROM sample_log)
 SELECT sample_id, status, updated_at, (epoch_us(r.ref) - epoch_us(updated_at)) / 86400000000.0 AS idle_days
@@ -234,6 +243,28 @@ def diseases(log: DataFrame) -> DataFrame:
     return log.select("disease").distinct()
 
 
+def reanalysed_samples(log: DataFrame) -> DataFrame:
+    """Samples recorded under two or more analysis ids.
+
+    One row per such sample: the number of distinct analysis ids, the analysis of its
+    earliest and of its latest row (ties to the smallest id), and those two times. Only
+    rows with a sample id, an analysis id and an event time count. Every step is a
+    grouped aggregate combined before its shuffle, so a sample re-analysed on every
+    row costs one row per task, not one task holding all of its rows.
+    """
+    rows = log.where(F.col("sample_id").isNotNull() & F.col("analysis_id").isNotNull() & F.col("updated_at").isNotNull())
+    first = F.struct(F.col("updated_at"), F.col("analysis_id"))
+    last = F.struct(-epoch_micros(F.col("updated_at")), F.col("analysis_id"))
+    per_sample = rows.groupBy("sample_id").agg(
+        F.count_distinct("analysis_id").alias("analyses"),
+        F.min_by("analysis_id", first).alias("first_analysis_id"),
+        F.min("updated_at").alias("first_seen"),
+        F.min_by("analysis_id", last).alias("latest_analysis_id"),
+        F.max("updated_at").alias("last_seen"),
+    )
+    return per_sample.where(F.col("analyses") >= 2)
+
+
 def _hours_between(start: Column, end: Column) -> Column:
     return (epoch_micros(end) - epoch_micros(start)).cast("double") / 3.6e9
 
@@ -396,6 +427,10 @@ def run_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
     return diseases(read_table(spark, data_dir, "sample_log"))
 
 
+def run_sample_reanalyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reanalysed_samples(read_table(spark, data_dir, "sample_log"))
+
+
 def run_stale_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "sample_log")
     return stale_samples(log, latest_samples(log))

@@ -1,3 +1,5 @@
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ CASES = [
     (sm.timestamp_ties, sm.LOG_TIMESTAMP_TIES_SQL),
     (sm.late_arrivals, sm.LATE_ARRIVALS_SQL),
     (sm.diseases, sm.DISEASES_SQL),
+    (sm.reanalysed_samples, sm.SAMPLE_REANALYSES_SQL),
     (lambda log: sm.stale_samples(log, sm.latest_samples(log)), sm.STALE_SAMPLES_SQL),
     (lambda log: sm.disease_status_matrix(sm.latest_samples(log)), sm.DISEASE_STATUS_MATRIX_SQL),
     (sm.turnaround_to_ready, sm.TURNAROUND_TO_READY_SQL),
@@ -72,3 +75,13 @@ def test_daily_active_within_bound(spark, odd):
     assert set(exact) == set(approx)
     for d, n in exact.items():
         assert abs(approx[d] - n) <= 0.05 * n
+
+
+def test_reanalysis_ties_and_hot_sample(spark):
+    # made-up log: H is re-analysed on every row, T has two analyses at the same time
+    t = [datetime.datetime(2024, 1, d) for d in range(1, 6)]
+    rows = [("H", f"A{i}", t[i]) for i in range(5)] + [("T", "B2", t[0]), ("T", "B1", t[0]), ("U", "C", t[1]),
+                                                       ("U", "C", t[2]), (None, "X", t[0]), ("V", None, t[0])]
+    log = spark.createDataFrame(rows, "sample_id string, analysis_id string, updated_at timestamp_ntz")
+    got = {r[0]: tuple(r[1:]) for r in sm.reanalysed_samples(log).collect()}
+    assert got == {"H": (5, "A0", t[0], "A4", t[4]), "T": (2, "B1", t[0], "B1", t[0])}
