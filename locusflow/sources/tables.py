@@ -60,3 +60,30 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: list[str] |
 def count_rows(spark: SparkSession, name: str) -> int:
     """Rows returned by a full read of the stored table or view ``name``."""
     return spark.table(name).count()
+
+
+def reset_table(spark: SparkSession, name: str, ddl: str, location: str) -> DataFrame:
+    """Drop ``name`` if it exists and create it empty with columns ``ddl`` at ``location``.
+
+    Parquet tables cannot be created with ``OR REPLACE``, so the table is dropped first.
+    Length-bounded strings (``varchar(n)``) are kept in the schema and enforced on
+    insert: a longer value fails the insert.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet LOCATION '{location}'")
+    return spark.table(name)
+
+
+def append_frame(spark: SparkSession, frame, name: str) -> DataFrame:
+    """Append a small local pandas frame to ``name``, creating the table if absent.
+
+    Columns are matched by name when the table exists. Meant for lookup rows typed in
+    by hand, not for data that grows: those belong in files that Spark reads.
+    """
+    spark.createDataFrame(frame).write.mode("append").saveAsTable(name)
+    return spark.table(name)
+
+
+def head_frame(df: DataFrame, n: int = 5):
+    """The first ``n`` rows as a pandas frame; only those rows reach the driver."""
+    return df.limit(n).toPandas()
