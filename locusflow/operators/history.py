@@ -37,19 +37,16 @@ def open_versions(current: DataFrame, key: str, ts: str) -> DataFrame:
     )
 
 
-def snapshot(history: DataFrame | None, current: DataFrame, key: str, ts: str) -> DataFrame:
-    """Apply one snapshot run of ``current`` (one row per key, non-NULL key and ts).
+def run_changes(opened: DataFrame | None, current: DataFrame, key: str, ts: str) -> DataFrame:
+    """Versions touched by one snapshot run: every open version after the run, and the
+    versions the run closed. Versions closed before the run are not part of it.
 
-    A key without an open version gets one. A strictly newer ``ts`` closes the open
-    version at that ``ts`` and opens a new one. An equal or older ``ts`` changes
-    nothing, nor does a key missing from ``current``. Closed versions pass through
-    untouched; only open versions meet ``current`` in a join on the key.
+    ``opened`` holds the open versions before the run (None on the first run);
+    ``current`` one row per key with a non-NULL key and ts.
     """
-    if history is None:
+    if opened is None:
         return open_versions(current, key, ts)
     cols = current.columns
-    closed = history.where(F.col("valid_to").isNotNull())
-    opened = history.where(F.col("valid_to").isNull())
     o = opened.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in cols + VERSION_COLUMNS]).alias("o"))
     c = current.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in cols]).alias("c"))
     j = o.join(c, "_k", "full_outer")
@@ -69,8 +66,23 @@ def snapshot(history: DataFrame | None, current: DataFrame, key: str, ts: str) -
     rows = F.filter(
         F.array(F.when(F.col("o").isNotNull(), kept), F.when(newer, fresh)), lambda x: x.isNotNull()
     )
-    touched = j.select(F.inline(rows))
-    return closed.select(*cols, *VERSION_COLUMNS).unionByName(touched)
+    return j.select(F.inline(rows))
+
+
+def snapshot(history: DataFrame | None, current: DataFrame, key: str, ts: str) -> DataFrame:
+    """Apply one snapshot run of ``current`` (one row per key, non-NULL key and ts).
+
+    A key without an open version gets one. A strictly newer ``ts`` closes the open
+    version at that ``ts`` and opens a new one. An equal or older ``ts`` changes
+    nothing, nor does a key missing from ``current``. Closed versions pass through
+    untouched; only open versions meet ``current`` in a join on the key.
+    """
+    if history is None:
+        return open_versions(current, key, ts)
+    cols = current.columns
+    closed = history.where(F.col("valid_to").isNotNull()).select(*cols, *VERSION_COLUMNS)
+    opened = history.where(F.col("valid_to").isNull())
+    return closed.unionByName(run_changes(opened, current, key, ts))
 
 
 def replay_snapshots(
@@ -82,6 +94,7 @@ def replay_snapshots(
     run: str,
     columns: Sequence[str],
     done_through=None,
+    changes_only: bool = False,
 ) -> DataFrame:
     """History after one snapshot run per distinct value of ``run``, in order.
 
@@ -93,6 +106,10 @@ def replay_snapshots(
 
     Per key the work is proportional to the number of runs, never to the number of
     rows: rows are first reduced to the best row per (key, run) on the map side.
+
+    With ``changes_only`` only the versions the runs touched are returned (every open
+    version after them and those they closed); ``history`` then needs only its open
+    versions.
     """
     columns = list(columns)
     r = F.col(run)
@@ -137,4 +154,6 @@ def replay_snapshots(
     still_open = history.where(F.col("valid_to").isNull()).join(first_new, key, "left").select(
         *columns, *VERSION_COLUMNS[:3], F.coalesce("valid_to", "_first").alias("valid_to")
     )
+    if changes_only:
+        return still_open.unionByName(fresh)
     return closed.unionByName(still_open).unionByName(fresh)

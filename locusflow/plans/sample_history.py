@@ -1,9 +1,9 @@
 """Type-2 history of samples and the analyses built on it.
 
-The history is kept as immutable versions under one root folder (see
-``locusflow.sources.versions``): every snapshot run writes the new history to a new
-folder and the newest complete folder is current, so a failed run leaves the
-previous history readable and a rerun is safe.
+The history is kept as one immutable folder per snapshot run under a root folder (see
+``locusflow.sources.history_store``): a run stores the open versions after it and the
+versions it closed, so it never rewrites what earlier runs closed. A failed run leaves
+the previous history readable and a rerun is safe.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.ordering import epoch_micros
 from locusflow.operators.dedup import latest_per_key
-from locusflow.operators.history import VERSION_COLUMNS, replay_snapshots, snapshot
+from locusflow.operators.history import VERSION_COLUMNS, replay_snapshots, run_changes
 from locusflow.plans.samples import (
     SAMPLE_COLUMNS,
     check_accepted_values,
@@ -26,7 +26,8 @@ from locusflow.plans.samples import (
 )
 from locusflow.session import new_run_dir
 from locusflow.sources.tables import publish_view, read_table
-from locusflow.sources.versions import complete_versions, latest_version, write_version
+from locusflow.sources.history_store import latest_run_label, read_full_history, read_open, write_run
+from locusflow.sources.versions import complete_versions, write_version
 
 HISTORY_COLUMNS = [*SAMPLE_COLUMNS, *VERSION_COLUMNS]
 
@@ -119,22 +120,20 @@ def snapshot_input(current: DataFrame) -> DataFrame:
 
 def read_history(spark: SparkSession, root: str) -> DataFrame | None:
     """The current stored history under ``root``, or None before the first run."""
-    latest = latest_version(spark, root)
-    return None if latest is None else spark.read.parquet(latest[1])
+    return read_full_history(spark, root)
 
 
 def apply_snapshot_run(spark: SparkSession, root: str, current: DataFrame, label: str) -> DataFrame:
-    """One scheduled snapshot run: check the input, write the new history, make it current.
+    """One scheduled snapshot run: check the input, store the run, return the history.
 
     Precondition counts (NULL keys, repeated keys, NULL times) are stored next to the
-    history before anything is written; rows failing them are left out. The new history
-    goes to a new version folder, which becomes current once complete.
+    history before anything is written; rows failing them are left out. Only the open
+    versions meet the current rows; the run's folder becomes current once complete.
     """
     write_version(snapshot_preconditions(current).coalesce(1), f"{root}/_preconditions", label)
-    history = read_history(spark, root)
-    updated = snapshot(history, snapshot_input(current), "sample_id", "updated_at")
-    path = write_version(updated.select(*HISTORY_COLUMNS), root, label)
-    return spark.read.parquet(path)
+    changes = run_changes(read_open(spark, root), snapshot_input(current), "sample_id", "updated_at")
+    write_run(changes.select(*HISTORY_COLUMNS), root, label)
+    return read_full_history(spark, root)
 
 
 def scheduled_history(spark: SparkSession, log: DataFrame, root: str, cutoffs) -> DataFrame:
@@ -153,9 +152,10 @@ def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_pe
     """History after one snapshot run per load day, from the first to the last load day.
 
     Days are replayed set-wise in chunks of ``days_per_version``; each chunk's history
-    is a version labelled with its last day. A version rewrites the whole history, so
-    versions are kept coarse (a quarter by default): the chunk size only sets how much
-    work a restart repeats, not the result. Next to it the job keeps the latest row of
+    is a run labelled with its last day, which stores the open versions after it and the
+    versions it closed. Each run has a fixed cost (a few jobs), so runs are kept coarse
+    (a quarter by default): the chunk size only sets how much work a restart repeats,
+    not the result. Next to it the job keeps the latest row of
     every sample so far (``_state``), so a chunk reads only the log rows loaded in its
     own days (a load-time range that Parquet statistics can skip to) plus that compact
     state, never the whole log again. After a stop the job resumes from the newest
@@ -170,12 +170,12 @@ def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_pe
         )
     first_day, last_day = bounds.lo.date(), bounds.hi.date()
     state_root = f"{root}/_state"
-    latest = latest_version(spark, root)
-    done = datetime.date.fromisoformat(latest[0]) if latest else None
-    history = spark.read.parquet(latest[1]) if latest else None
+    latest = latest_run_label(spark, root)
+    done = datetime.date.fromisoformat(latest) if latest else None
+    opened = read_open(spark, root)
     state = None
     if done is not None:
-        state_path = dict(complete_versions(spark, state_root)).get(latest[0])
+        state_path = dict(complete_versions(spark, state_root)).get(latest)
         state = spark.read.parquet(state_path) if state_path else None
     start = first_day if done is None else done + datetime.timedelta(days=1)
     while start <= last_day:
@@ -187,14 +187,15 @@ def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_pe
         if done is not None:
             seen = state if state is not None else keyed.where(F.col("loaded_at") < _day_start(start))
             chunk = chunk.unionByName(seen.select(*SAMPLE_COLUMNS, F.lit(done).alias("_day")))
-        updated = replay_snapshots(
-            history, chunk, "sample_id", "updated_at", ties, "_day", SAMPLE_COLUMNS, done_through=done,
+        changes = replay_snapshots(
+            opened, chunk, "sample_id", "updated_at", ties, "_day", SAMPLE_COLUMNS, done_through=done,
+            changes_only=True,
         )
         state_path = write_version(latest_per_key(chunk, ["sample_id"], "updated_at", ties), state_root, end.isoformat())
-        path = write_version(updated.select(*HISTORY_COLUMNS), root, end.isoformat())
-        history, state = spark.read.parquet(path), spark.read.parquet(state_path)
+        write_run(changes.select(*HISTORY_COLUMNS), root, end.isoformat())
+        opened, state = read_open(spark, root), spark.read.parquet(state_path)
         done, start = end, end + datetime.timedelta(days=1)
-    return history
+    return read_full_history(spark, root)
 
 
 def history_integrity(history: DataFrame) -> DataFrame:

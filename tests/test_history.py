@@ -81,3 +81,17 @@ def test_replay_equals_run_by_run(spark):
     # A's day-2 state falls between runs and is never recorded; B is blocked by its NULL time
     assert got == [("A", "dna_extraction", 1, 3), ("A", "ready", 3, None),
                    ("B", "ready", 1, None), ("C", "analysis", 2, 6), ("C", "failed", 6, None)]
+
+
+def test_runs_store_only_what_they_touch(spark, odd):
+    log = read_table(spark, odd, "sample_log")
+    root = new_run_dir(spark, "t_hist")
+    hist = sh.scheduled_history(spark, log, root, sh.SCHEDULED_CUTOFFS)
+    stored = spark.read.option("basePath", root).parquet(root)
+    # every closed version is stored exactly once, by the run that closed it
+    assert stored.where("state = 'closed'").count() == hist.where("valid_to IS NOT NULL").count()
+    again = sh.apply_snapshot_run(spark, root, sh.current_rows(log, None), "run-00003")
+    assert sorted(spark_rows(again), key=str) == sorted(spark_rows(hist), key=str)
+    newest = spark.read.option("basePath", root).parquet(root).where(F.col("v").startswith("run-00003"))
+    assert newest.where("state = 'closed'").count() == 0
+    assert newest.where("state = 'open'").count() == hist.where("valid_to IS NULL").count()
