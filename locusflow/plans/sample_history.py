@@ -127,12 +127,17 @@ def apply_snapshot_run(spark: SparkSession, root: str, current: DataFrame, label
     """One scheduled snapshot run: check the input, store the run, return the history.
 
     Precondition counts (NULL keys, repeated keys, NULL times) are stored next to the
-    history before anything is written; rows failing them are left out. Only the open
-    versions meet the current rows; the run's folder becomes current once complete.
+    history before anything is written; rows failing them are left out. The current
+    rows are kept for the run's two uses (one row per sample). Only the open versions
+    meet them; the run's folder becomes current once complete.
     """
-    write_version(snapshot_preconditions(current).coalesce(1), f"{root}/_preconditions", label)
-    changes = run_changes(read_open(spark, root), snapshot_input(current), "sample_id", "updated_at")
-    write_run(changes.select(*HISTORY_COLUMNS), root, label)
+    current = current.persist()
+    try:
+        write_version(snapshot_preconditions(current).coalesce(1), f"{root}/_preconditions", label)
+        changes = run_changes(read_open(spark, root), snapshot_input(current), "sample_id", "updated_at")
+        write_run(changes.select(*HISTORY_COLUMNS), root, label)
+    finally:
+        current.unpersist()
     return read_full_history(spark, root)
 
 

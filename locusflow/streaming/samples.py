@@ -76,15 +76,19 @@ def start_current_state(
     state_path, counts_path = f"{out_root}/state", f"{out_root}/status_counts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn(BUCKET, bucket_of(F.col("sample_id"), buckets))
-        merged = rewrite_buckets(
-            spark, state_path, changes, changes.schema, lambda s, c: upsert_latest(s, c, "sample_id")
-        )
-        # Counts of the touched buckets are recomputed from their merged rows; a status
-        # that a bucket's samples have all left loses its row with the rewrite.
-        counts = merged.groupBy(BUCKET, "status").agg(F.count(F.lit(1)).alias("samples"))
-        writer = counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(BUCKET).parquet(counts_path)
+        # The batch is used by several actions; keep it instead of re-running the batch.
+        changes = batch.withColumn(BUCKET, bucket_of(F.col("sample_id"), buckets)).persist()
+        try:
+            merged = rewrite_buckets(
+                spark, state_path, changes, changes.schema, lambda s, c: upsert_latest(s, c, "sample_id")
+            )
+            # Counts of the touched buckets are recomputed from their merged rows; a status
+            # that a bucket's samples have all left loses its row with the rewrite.
+            counts = merged.groupBy(BUCKET, "status").agg(F.count(F.lit(1)).alias("samples"))
+            writer = counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(BUCKET).parquet(counts_path)
+        finally:
+            changes.unpersist()
 
     stream = latest_changes(log_stream(spark, landing_dir, max_files_per_trigger))
     return _start(stream, checkpoint, available_now).foreachBatch(apply).start()
@@ -143,8 +147,11 @@ def start_history(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(F.col("sample_id").isNotNull() & F.col("updated_at").isNotNull())
-        changes = usable.withColumn(BUCKET, bucket_of(F.col("sample_id"), buckets))
-        rewrite_buckets(spark, path, changes, stored_schema, merge)
+        changes = usable.withColumn(BUCKET, bucket_of(F.col("sample_id"), buckets)).persist()
+        try:
+            rewrite_buckets(spark, path, changes, stored_schema, merge)
+        finally:
+            changes.unpersist()
 
     stream = latest_changes(log_stream(spark, landing_dir, max_files_per_trigger))
     return _start(stream, checkpoint, available_now).foreachBatch(apply).start()
