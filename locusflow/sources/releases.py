@@ -14,6 +14,7 @@ trimmed. A line whose field count differs from its header fails the read.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +74,11 @@ def read_headed_tsv(spark: SparkSession, paths: Sequence[str], columns: Sequence
     if not paths:
         raise ValueError("no landed files to read")
     groups: dict[str, list[str]] = {}
-    for path in paths:
-        groups.setdefault(header_line(spark, path), []).append(path)
+    # Only each file's first line is read here, several files at a time.
+    with ThreadPoolExecutor(max_workers=min(32, len(paths))) as pool:
+        headers = list(pool.map(lambda p: header_line(spark, p), paths))
+    for path, header in zip(paths, headers):
+        groups.setdefault(header, []).append(path)
     # The field-count check needs every field parsed, not only the selected ones.
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     parts = []

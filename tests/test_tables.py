@@ -43,3 +43,13 @@ def test_ids_continue_from_current_maximum(spark):
     append_with_ids(spark, spark.createDataFrame(rows[3:], cols), table)
     got = sorted((r.id, r.sample_id) for r in spark.table(table).collect())
     assert got == [(i + 1, f"S{i}") for i in range(5)]
+
+
+def test_scale_settings_follow_input_size(spark, tiny):
+    from locusflow.session import TARGET_PARTITION_BYTES, input_bytes, scale_settings
+
+    cores = spark.sparkContext.defaultParallelism
+    assert int(scale_settings(spark, 1)["spark.sql.shuffle.partitions"]) == cores
+    big = scale_settings(spark, 1000 * TARGET_PARTITION_BYTES + 1)
+    assert int(big["spark.sql.shuffle.partitions"]) == max(cores, 1001)
+    assert input_bytes(spark, tiny) > 0
