@@ -20,12 +20,6 @@ from locusflow.sources.tables import replace_table
 # Gene-level columns a release delivers, in output order.
 RELEASE_COLUMNS = RAW_GENE_COLUMNS
 
-GENE_CHECK_PREFIXES = [
-    "not_null_stg_hgnc", "unique_stg_hgnc", "not_null_int_parsed", "check_uniprot_parsing",
-    "check_gene_symbol_parsing",
-]
-
-
 def read_release(spark: SparkSession, landed_dir: str) -> DataFrame:
     """All rows of the release files landed in ``landed_dir``, as the raw text columns."""
     return read_headed_tsv(spark, landed_paths(spark, landed_dir), RELEASE_COLUMNS)
@@ -54,9 +48,13 @@ def release_diff(new: DataFrame, old: DataFrame) -> DataFrame:
     NULL). Genes only in the current table are not reported.
     """
     cols = list(RELEASE_COLUMNS)
-    n = new.select(*cols).distinct().select(F.struct(*cols).alias("n"), F.col("hgnc_id").alias("_k"))
-    o = old.select(*cols).distinct().select(F.struct(*cols).alias("o"), F.col("hgnc_id").alias("_k"))
-    pairs = n.join(o, "_k", "left")
+    delivered = new.select("hgnc_id").where(F.col("hgnc_id").isNotNull()).distinct()
+    # Only current rows of delivered genes can pair with a new row; the rest of the
+    # (much larger) raw table is dropped before it is de-duplicated.
+    relevant = old.select(*cols).join(delivered, "hgnc_id", "left_semi")
+    n = new.select(*cols).distinct().select("hgnc_id", F.struct(*cols).alias("n"))
+    o = relevant.distinct().select("hgnc_id", F.struct(*cols).alias("o"))
+    pairs = n.join(o, "hgnc_id", "left")
     differs = [F.when(~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")), F.lit(c)) for c in sorted(cols)]
     changed = F.when(F.col("o").isNull(), F.array().cast("array<string>")).otherwise(
         F.filter(F.array(*differs), lambda x: x.isNotNull())
@@ -76,6 +74,25 @@ def release_diff(new: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
+def release_change_summary(diff: DataFrame) -> DataFrame:
+    """Rows and distinct genes per kind of change, and per changed column.
+
+    One row per ``change`` with ``column_name`` NULL, plus one per (``changed``, column)
+    for every column that differs in some pair.
+    """
+    per_change = diff.groupBy("change").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_distinct("hgnc_id").alias("genes")
+    ).select("change", F.lit(None).cast("string").alias("column_name"), "pairs", "genes")
+    per_column = (
+        diff.where(F.col("change") == "changed")
+        .select("hgnc_id", F.explode("changed_columns").alias("column_name"))
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct("hgnc_id").alias("genes"))
+        .select(F.lit("changed").alias("change"), "column_name", "pairs", "genes")
+    )
+    return per_change.unionByName(per_column)
+
+
 def release_upsert(new: DataFrame, old: DataFrame) -> DataFrame:
     """Delivered rows plus current rows of genes the release does not deliver.
 

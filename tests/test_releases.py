@@ -115,3 +115,18 @@ def test_ingest_replaces_table_only_after_complete_read(spark):
     with pytest.raises(Exception):
         releases.ingest_gene_release(spark, bad, "t_release_raw", root)
     assert [r[0] for r in spark.table("t_release_raw").collect()] == ["HGNC:7"]
+
+
+def test_change_summary_counts_the_diff(spark):
+    old = _df(spark, [_row(hgnc_id="HGNC:1", symbol="A", status="Approved", location="1p"),
+                      _row(hgnc_id="HGNC:1", symbol="A2", status="Approved", location="1p"),
+                      _row(hgnc_id="HGNC:2", symbol="B", status="Approved")])
+    new = _df(spark, [_row(hgnc_id="HGNC:1", symbol="A", status="Approved", location="1q"),
+                      _row(hgnc_id="HGNC:2", symbol="B", status="Approved"),
+                      _row(hgnc_id="HGNC:3", symbol="C", status="Approved")])
+    diff = release_diff(new, old)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in releases.release_change_summary(diff).collect()}
+    assert got == {
+        ("changed", None): (2, 1), ("same", None): (1, 1), ("new", None): (1, 1),
+        ("changed", "location"): (2, 1), ("changed", "symbol"): (1, 1),
+    }
