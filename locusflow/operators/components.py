@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
 def connected_components(
     links: DataFrame, entity: str, via: str, max_rounds: int = 200
 ) -> DataFrame:
@@ -29,12 +33,14 @@ def connected_components(
     edges = pairs.join(shared_values, "v").checkpoint()
 
     labels = edges.select("e").distinct().withColumn("label", F.col("e")).checkpoint()
+    # An entity's label never grows (it is among its own candidates), so the labels
+    # are stable exactly when their sum stops falling: one aggregate per round.
+    total = _label_sum(labels)
     for _ in range(max_rounds):
         value_label = edges.join(labels, "e").groupBy("v").agg(F.min("label").alias("vl"))
-        updated = edges.join(value_label, "v").groupBy("e").agg(F.min("vl").alias("label")).checkpoint()
-        changed = updated.alias("n").join(labels.alias("o"), "e").where(F.col("n.label") != F.col("o.label")).count()
-        labels = updated
-        if changed == 0:
+        labels = edges.join(value_label, "v").groupBy("e").agg(F.min("vl").alias("label")).checkpoint()
+        total, previous = _label_sum(labels), total
+        if total == previous:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
