@@ -1,0 +1,58 @@
+import os
+
+from pyspark.sql import functions as F
+
+from locusflow.session import new_run_dir
+from locusflow.streaming.buckets import BUCKET, bucket_of, rewrite_buckets, upsert_latest
+
+
+def _changes(spark, rows, buckets):
+    df = spark.createDataFrame(rows, "k string, v int")
+    return df.withColumn(BUCKET, bucket_of(F.col("k"), buckets))
+
+
+def _table(spark, path):
+    return sorted(((r.k, r.v) for r in spark.read.parquet(path).collect()), key=str)
+
+
+def _files(path):
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return {
+        os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
+        for d, _, fs in os.walk(local) for f in fs if f.endswith(".parquet")
+    }
+
+
+def merge(stored, changes):
+    return upsert_latest(stored, changes, "k")
+
+
+def test_upsert_replay_and_null_keys(spark):
+    buckets = 8
+    path = new_run_dir(spark, "t_buckets")
+    first = _changes(spark, [("a", 1), ("b", 1), (None, 1)] + [(f"k{i}", i) for i in range(40)], buckets)
+    rewrite_buckets(spark, path, first, first.schema, merge)
+    second = _changes(spark, [("a", 2), (None, 2)], buckets)
+    rewrite_buckets(spark, path, second, second.schema, merge)
+    once = _table(spark, path)
+    assert ("a", 2) in once and (None, 2) in once and ("b", 1) in once
+    assert len(once) == 43
+    # a replayed batch changes nothing
+    rewrite_buckets(spark, path, second, second.schema, merge)
+    assert _table(spark, path) == once
+
+
+def test_untouched_buckets_are_not_rewritten(spark):
+    buckets = 16
+    path = new_run_dir(spark, "t_buckets")
+    rows = [(f"k{i}", i) for i in range(200)]
+    everything = _changes(spark, rows, buckets)
+    rewrite_buckets(spark, path, everything, everything.schema, merge)
+    before = _files(path)
+    one = _changes(spark, [("k7", -1)], buckets)
+    touched = one.select(BUCKET).first()[0]
+    rewrite_buckets(spark, path, one, one.schema, merge)
+    after = _files(path)
+    kept = {f: t for f, t in before.items() if f"{BUCKET}={touched}/" not in f}
+    assert all(after.get(f) == t for f, t in kept.items())
+    assert ("k7", -1) in _table(spark, path)
