@@ -192,12 +192,19 @@ def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_pe
         if done is not None:
             seen = state if state is not None else keyed.where(F.col("loaded_at") < _day_start(start))
             chunk = chunk.unionByName(seen.select(*SAMPLE_COLUMNS, F.lit(done).alias("_day")))
-        changes = replay_snapshots(
-            opened, chunk, "sample_id", "updated_at", ties, "_day", SAMPLE_COLUMNS, done_through=done,
-            changes_only=True,
-        )
-        state_path = write_version(latest_per_key(chunk, ["sample_id"], "updated_at", ties), state_root, end.isoformat())
-        write_run(changes.select(*HISTORY_COLUMNS), root, end.isoformat())
+        # The latest row per (sample, day) is all that the runs and the carried state
+        # need; it is computed once and kept for both.
+        daily = latest_per_key(chunk, ["sample_id", "_day"], "updated_at", ties).persist()
+        try:
+            changes = replay_snapshots(
+                opened, daily, "sample_id", "updated_at", ties, "_day", SAMPLE_COLUMNS, done_through=done,
+                changes_only=True,
+            )
+            carried = latest_per_key(daily, ["sample_id"], "updated_at", ties)
+            state_path = write_version(carried, state_root, end.isoformat())
+            write_run(changes.select(*HISTORY_COLUMNS), root, end.isoformat())
+        finally:
+            daily.unpersist()
         opened, state = read_open(spark, root), spark.read.parquet(state_path)
         done, start = end, end + datetime.timedelta(days=1)
     return read_full_history(spark, root)
