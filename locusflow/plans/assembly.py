@@ -88,6 +88,19 @@ def genes_per_megabase(staged_genes: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
+def unplaced_genes(staged_genes: DataFrame, report: DataFrame) -> DataFrame:
+    """Approved genes whose derived chromosome names no assembled molecule of the report.
+
+    These are the genes a per-chromosome analysis silently leaves out: a NULL or
+    non-chromosome location, a lower-case arm, or a chromosome the assembly lacks.
+    The assembled molecules are a handful of rows, so the anti join keeps the gene
+    side where it is.
+    """
+    molecules = chromosome_lengths(report).select(F.col("chromosome").alias("chr"))
+    genes = with_chromosome(staged_genes).select("hgnc_id", "gene_symbol", "chr_location", "chr")
+    return genes.join(molecules, genes.chr.eqNullSafe(molecules.chr), "left_anti")
+
+
 __all__ = [
     "ASSEMBLY_COLUMNS",
     "chromosome_lengths",
@@ -97,4 +110,5 @@ __all__ = [
     "missing_names",
     "preview",
     "sequences_by_role",
+    "unplaced_genes",
 ]

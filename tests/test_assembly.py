@@ -94,3 +94,12 @@ def test_report_read_from_landed_file(spark):
     report = assembly.ingest_assembly_report(spark, folder, seed)
     assert report.count() == 5
     assert read_assembly_seed(spark, seed).where(F.col("UCSC_name") == "chr7_alt ").count() == 1
+
+
+def test_unplaced_genes_are_the_rest(spark, tiny):
+    report = parse_assembly_lines(_lines(spark, LINES))
+    staged = staged_genes_from(spark, tiny)
+    chrom = {r[0]: r[1] for r in with_chromosome(staged).select("hgnc_id", "chr").collect()}
+    got = {r[0] for r in assembly.unplaced_genes(staged, report).collect()}
+    assert got == {g for g, c in chrom.items() if c not in {"1", "X", "MT"}}
+    assert got and len(got) < len(chrom)
