@@ -20,7 +20,6 @@ from locusflow.plans.genes import (
     GENE_PROTEINS_SQL,
     GENE_SYMBOLS_SQL,
     STAGE_GENES_SQL,
-    SYMBOL_CANDIDATES_SQL,
     gene_proteins,
     gene_symbols,
     staged_genes_from,

@@ -2,7 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from locusflow.plans import genes
-from locusflow.sources.tables import read_table
 from tests.compare import assert_same_rows
 
 
