@@ -53,3 +53,15 @@ def test_scale_settings_follow_input_size(spark, tiny):
     big = scale_settings(spark, 1000 * TARGET_PARTITION_BYTES + 1)
     assert int(big["spark.sql.shuffle.partitions"]) == max(cores, 1001)
     assert input_bytes(spark, tiny) > 0
+
+
+def test_replacing_a_partitioned_table_serves_only_new_contents(spark):
+    from locusflow.sources.tables import replace_table
+
+    root = new_run_dir(spark, "t_parts")
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (3, "it's/odd")], "n int, lane string")
+    assert replace_table(first, "t_parts", root, partition_by=["lane"]).count() == 3
+    second = spark.createDataFrame([(4, "a"), (5, "c"), (6, "it's/odd")], "n int, lane string")
+    got = sorted(tuple(r) for r in replace_table(second, "t_parts", root, partition_by=["lane"]).collect())
+    assert got == [(4, "a"), (5, "c"), (6, "it's/odd")]
+    assert sorted(r[0] for r in spark.table("t_parts").where("lane = 'b'").collect()) == []
