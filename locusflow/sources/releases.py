@@ -70,6 +70,11 @@ def read_headed_tsv(spark: SparkSession, paths: Sequence[str], columns: Sequence
 
     Header columns not in ``columns`` are ignored; a file lacking one of ``columns``
     or holding a line whose field count differs from its header fails the read.
+
+    Spark's CSV reader only counts the fields of a line when it parses all of them, so
+    this turns off CSV column pruning for the session
+    (``spark.sql.csv.parser.columnPruning.enabled``); the setting must stay off until
+    the returned rows have been read.
     """
     if not paths:
         raise ValueError("no landed files to read")
