@@ -24,18 +24,48 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
     return fs.exists(p)
 
 
-def read_buckets(spark: SparkSession, path: str, touched: list[int], schema) -> DataFrame:
-    """Stored rows of the ``touched`` buckets (none before the first write)."""
-    if not _exists(spark, path):
+def touch_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (kept if it exists)."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries in a folder (none when it does not exist)."""
+    fs, p = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def read_buckets(spark: SparkSession, path: str, touched: list[int] | None, schema) -> DataFrame:
+    """Stored rows of the ``touched`` buckets, or of all with None (none before the
+    first write)."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*schema.fieldNames())
+    rows = spark.read.parquet(path)
+    if touched is not None:
+        rows = rows.where(F.col(BUCKET).isin(touched))
+    return rows.select(*schema.fieldNames())
+
+
+def overwrite_buckets(rows: DataFrame, path: str) -> None:
+    """Replace the buckets present in ``rows`` with them, one file per bucket."""
+    (
+        rows.repartition(BUCKET).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
 
 
 def rewrite_buckets(

@@ -23,12 +23,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from locusflow.functions.ordering import latest_first_key
-from locusflow.operators.history import VERSION_COLUMNS, snapshot
+from locusflow.operators.history import VERSION_COLUMNS, run_changes
 from locusflow.plans.samples import LOG_COLUMNS, SAMPLE_COLUMNS, validate_log
-from locusflow.streaming.buckets import BUCKET, bucket_of, rewrite_buckets, upsert_latest
+from locusflow.streaming.buckets import (
+    BUCKET,
+    bucket_of,
+    child_names,
+    overwrite_buckets,
+    path_exists,
+    read_buckets,
+    rewrite_buckets,
+    touch_marker,
+    upsert_latest,
+)
 
 LOG_SCHEMA = (
     "sample_id string, analysis_id string, disease string, sample_type string, status string, "
@@ -129,37 +139,62 @@ def start_history(
     spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str, buckets: int = 64,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Apply one snapshot run per micro-batch to ``<out_root>/history``.
+    """Apply one snapshot run per micro-batch to the history under ``<out_root>/history``.
 
     The batch's current rows are the samples whose latest row changed (with a sample id
-    and an event time); unchanged samples would change nothing, as in a full run. Only
-    the history buckets of those samples are read and rewritten; a replayed batch finds
-    its versions already open and changes nothing.
+    and an event time); unchanged samples would change nothing, as in a full run. Open
+    versions live in a bucketed table and only the touched buckets' open versions meet
+    the batch; versions the batch closes are appended under the batch's own folder, so
+    closed history is never read or rewritten again.
+
+    A batch first stores what it computed (``_staged``), then applies it (closed rows,
+    open buckets) and marks itself applied. A batch replayed after a failure re-applies
+    its stored result instead of recomputing it from half-updated open versions.
     """
-    path = f"{out_root}/history"
+    history = f"{out_root}/history"
+    open_path, closed_path = f"{history}/open", f"{history}/closed"
     cols = [*SAMPLE_COLUMNS, *VERSION_COLUMNS]
-    stored_schema = HISTORY_SCHEMA
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        current = changes.select(*SAMPLE_COLUMNS)
-        out = snapshot(stored.select(*cols), current, "sample_id", "updated_at")
-        return out.withColumn(BUCKET, bucket_of(F.col("sample_id"), buckets)).select(*cols, BUCKET)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(F.col("sample_id").isNotNull() & F.col("updated_at").isNotNull())
-        changes = usable.withColumn(BUCKET, bucket_of(F.col("sample_id"), buckets)).persist()
+        # The batch always runs, replayed or not, so its state stores commit.
+        current = usable.select(*SAMPLE_COLUMNS).persist()
         try:
-            rewrite_buckets(spark, path, changes, stored_schema, merge)
+            touched = sorted(r[0] for r in current.select(bucket_of(F.col("sample_id"), buckets)).distinct().collect())
+            if path_exists(spark, f"{history}/_applied/batch={batch_id}"):
+                return
+            staged = f"{history}/_staged/batch={batch_id}"
+            if touched and not path_exists(spark, f"{staged}/_SUCCESS"):
+                opened = read_buckets(spark, open_path, touched, HISTORY_SCHEMA).select(*cols)
+                changes = run_changes(opened, current, "sample_id", "updated_at")
+                state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+                changes.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(staged)
         finally:
-            changes.unpersist()
+            current.unpersist()
+        if touched:
+            done = spark.read.option("basePath", staged).parquet(staged)
+            closed = done.where(F.col("state") == "closed").select(*cols)
+            closed.write.mode("overwrite").parquet(f"{closed_path}/batch={batch_id}")
+            opened = done.where(F.col("state") == "open").select(*cols)
+            overwrite_buckets(opened.withColumn(BUCKET, bucket_of(F.col("sample_id"), buckets)), open_path)
+        touch_marker(spark, f"{history}/_applied/batch={batch_id}")
 
     stream = latest_changes(log_stream(spark, landing_dir, max_files_per_trigger))
     return _start(stream, checkpoint, available_now).foreachBatch(apply).start()
 
 
 def read_stream_history(spark: SparkSession, out_root: str) -> DataFrame:
-    """The stream-maintained type-2 history."""
-    return spark.read.parquet(f"{out_root}/history").select(*SAMPLE_COLUMNS, *VERSION_COLUMNS)
+    """The stream-maintained type-2 history: open versions plus the closed versions of
+    every applied batch."""
+    history = f"{out_root}/history"
+    cols = [*SAMPLE_COLUMNS, *VERSION_COLUMNS]
+    applied = [name.split("=", 1)[1] for name in child_names(spark, f"{history}/_applied")]
+    out = read_buckets(spark, f"{history}/open", None, HISTORY_SCHEMA).select(*cols)
+    if path_exists(spark, f"{history}/closed") and applied:
+        schema = StructType([f for f in HISTORY_SCHEMA.fields if f.name != BUCKET] + [StructField("batch", LongType())])
+        closed = spark.read.schema(schema).option("basePath", f"{history}/closed").parquet(f"{history}/closed")
+        out = out.unionByName(closed.where(F.col("batch").cast("string").isin(applied)).select(*cols))
+    return out
 
 
 __all__ = [

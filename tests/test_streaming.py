@@ -1,4 +1,5 @@
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +73,21 @@ def test_history_matches_scheduled_runs(spark, odd_log):
     want = sh.scheduled_history(spark, odd_log, new_run_dir(spark, "t_hist"), CUTS)
     _same(streams.read_stream_history(spark, out), want)
     assert sh.history_integrity(streams.read_stream_history(spark, out)).count() == 0
+
+
+def test_replayed_history_batch_changes_nothing(spark, odd_log):
+    root = new_run_dir(spark, "t_stream")
+    out = _run(spark, odd_log, streams.start_history, root, buckets=4)
+    before = sorted(spark_rows(streams.read_stream_history(spark, out)), key=str)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    last = max(int(n) for n in os.listdir(f"{local}/ck/commits") if n.isdigit())
+    # as after a crash between applying the batch and committing it
+    for folder, name in ((f"{local}/ck/commits", str(last)), (f"{local}/out/history/_applied", f"batch={last}")):
+        for f in (name, f".{name}.crc"):
+            if os.path.exists(f"{folder}/{f}"):
+                os.remove(f"{folder}/{f}")
+    q = streams.start_history(spark, f"{root}/landing", out, f"{root}/ck", buckets=4)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert os.path.exists(f"{local}/out/history/_applied/batch={last}")
+    assert sorted(spark_rows(streams.read_stream_history(spark, out)), key=str) == before
