@@ -75,19 +75,40 @@ def test_history_matches_scheduled_runs(spark, odd_log):
     assert sh.history_integrity(streams.read_stream_history(spark, out)).count() == 0
 
 
+def _uncommit_last_batch(local, marker_folder=None):
+    """Remove the last batch's commit (and marker), as after a crash before the commit."""
+    last = max(int(n) for n in os.listdir(f"{local}/ck/commits") if n.isdigit())
+    targets = [(f"{local}/ck/commits", str(last))]
+    if marker_folder:
+        targets.append((f"{local}/{marker_folder}", f"batch={last}"))
+    for folder, name in targets:
+        for f in (name, f".{name}.crc"):
+            if os.path.exists(f"{folder}/{f}"):
+                os.remove(f"{folder}/{f}")
+    return last
+
+
 def test_replayed_history_batch_changes_nothing(spark, odd_log):
     root = new_run_dir(spark, "t_stream")
     out = _run(spark, odd_log, streams.start_history, root, buckets=4)
     before = sorted(spark_rows(streams.read_stream_history(spark, out)), key=str)
     local = root[len("file:"):] if root.startswith("file:") else root
-    last = max(int(n) for n in os.listdir(f"{local}/ck/commits") if n.isdigit())
-    # as after a crash between applying the batch and committing it
-    for folder, name in ((f"{local}/ck/commits", str(last)), (f"{local}/out/history/_applied", f"batch={last}")):
-        for f in (name, f".{name}.crc"):
-            if os.path.exists(f"{folder}/{f}"):
-                os.remove(f"{folder}/{f}")
+    last = _uncommit_last_batch(local, "out/history/_applied")
     q = streams.start_history(spark, f"{root}/landing", out, f"{root}/ck", buckets=4)
     q.awaitTermination()
     assert q.exception() is None
     assert os.path.exists(f"{local}/out/history/_applied/batch={last}")
     assert sorted(spark_rows(streams.read_stream_history(spark, out)), key=str) == before
+
+
+def test_replayed_state_batch_changes_nothing(spark, odd_log):
+    root = new_run_dir(spark, "t_stream")
+    out = _run(spark, odd_log, streams.start_current_state, root, buckets=4)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    _uncommit_last_batch(local)
+    q = streams.start_current_state(spark, f"{root}/landing", out, f"{root}/ck", buckets=4)
+    q.awaitTermination()
+    assert q.exception() is None
+    _same(streams.read_current_state(spark, out), latest_samples(odd_log))
+    want = latest_samples(odd_log).groupBy("status").agg(F.count(F.lit(1)).alias("samples"))
+    _same(streams.read_status_counts(spark, out), want)
