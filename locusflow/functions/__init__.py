@@ -15,6 +15,8 @@ from locusflow.functions.ordering import (
     ascending_nulls_last_key,
     epoch_micros,
     latest_first_key,
+    ntz_literal,
+    wall_clock_text,
 )
 
 __all__ = [
@@ -24,8 +26,10 @@ __all__ = [
     "is_valid_long_text",
     "latest_first_key",
     "leading_match",
+    "ntz_literal",
     "parse_date_strict",
     "parse_long_strict",
     "split_list",
     "trim_spaces",
+    "wall_clock_text",
 ]

@@ -16,14 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from locusflow.functions.ordering import latest_first_key
+from locusflow.functions.ordering import latest_first_key, wall_clock_text
 
 VERSION_COLUMNS = ["scd_id", "scd_updated_at", "valid_from", "valid_to"]
 
 
 def version_id(key: Column, ts: Column) -> Column:
     """MD5 of the key, a pipe and the timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
-    return F.md5(F.concat(key, F.lit("|"), F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")))
+    return F.md5(F.concat(key, F.lit("|"), wall_clock_text(ts)))
 
 
 def open_versions(current: DataFrame, key: str, ts: str) -> DataFrame:

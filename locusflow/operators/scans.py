@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.ordering import epoch_micros
 
+# Width of the time buckets, in microseconds.
+_BUCKET_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
 
 def max_before(
     df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, bucket: str = "hour"
@@ -24,7 +27,8 @@ def max_before(
     """
     keys = list(keys)
     b = "_bucket"
-    rows = df.withColumn(b, F.date_trunc(bucket, F.col(order))).withColumn("_pos", epoch_micros(F.col(order)))
+    pos = epoch_micros(F.col(order))
+    rows = df.withColumn("_pos", pos).withColumn(b, F.floor(F.col("_pos") / F.lit(_BUCKET_MICROS[bucket])))
 
     per_bucket = rows.groupBy(*keys, b).agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)

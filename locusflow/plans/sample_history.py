@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from locusflow.functions.ordering import epoch_micros
+from locusflow.functions.ordering import epoch_micros, ntz_literal
 from locusflow.operators.dedup import latest_per_key
 from locusflow.operators.history import VERSION_COLUMNS, replay_snapshots, run_changes
 from locusflow.plans.samples import (
@@ -109,7 +109,7 @@ SELECT sample_id, 'repeated_scd_id' FROM h WHERE scd_id IN (SELECT scd_id FROM h
 
 def current_rows(log: DataFrame, cutoff: datetime.datetime | None) -> DataFrame:
     """Latest state over rows loaded before ``cutoff`` (all rows when None)."""
-    seen = log if cutoff is None else log.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    seen = log if cutoff is None else log.where(F.col("loaded_at") < ntz_literal(cutoff))
     return latest_samples(seen)
 
 
@@ -150,7 +150,7 @@ def scheduled_history(spark: SparkSession, log: DataFrame, root: str, cutoffs) -
 
 
 def _day_start(day: datetime.date):
-    return F.lit(datetime.datetime.combine(day, datetime.time())).cast("timestamp_ntz")
+    return ntz_literal(day)
 
 
 def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_per_version: int = 92) -> DataFrame:
@@ -213,7 +213,7 @@ def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_pe
 def history_integrity(history: DataFrame) -> DataFrame:
     """Problems that make a history invalid, one row per sample and problem."""
     per = Window.partitionBy("sample_id").orderBy("valid_from", F.asc_nulls_last("valid_to"), "scd_id")
-    end = F.coalesce(F.col("valid_to"), F.lit(datetime.datetime(9999, 12, 31)).cast("timestamp_ntz"))
+    end = F.coalesce(F.col("valid_to"), ntz_literal(datetime.datetime(9999, 12, 31)))
     flagged = history.select(
         "sample_id",
         "valid_from",
@@ -232,7 +232,7 @@ def history_integrity(history: DataFrame) -> DataFrame:
 
 def status_as_of(history: DataFrame, moment: datetime.datetime) -> DataFrame:
     """The version of each sample that was current at ``moment``."""
-    t = F.lit(moment).cast("timestamp_ntz")
+    t = ntz_literal(moment)
     live = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
     return history.where(live).select("sample_id", "analysis_id", "disease", "sample_type", "status", "valid_from")
 

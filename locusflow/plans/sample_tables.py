@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locusflow.functions.ordering import ntz_literal
 from locusflow.operators.ids import with_consecutive_ids
 from locusflow.session import new_run_dir
 from locusflow.sources.tables import read_table
@@ -78,7 +79,7 @@ def load_log_with_ids(spark: SparkSession, log: DataFrame, table: str, location:
     """Fill an empty id-keyed log table in two appends: rows loaded before 2024-04-01,
     then the rest. Returns the table."""
     create_table_if_absent(spark, table, "id bigint, " + SAMPLE_TABLE_DDL + ", loaded_at timestamp_ntz", location)
-    split = F.lit(ID_SPLIT).cast("timestamp_ntz")
+    split = ntz_literal(ID_SPLIT)
     append_with_ids(spark, log.where(F.col("loaded_at") < split), table)
     append_with_ids(spark, log.where(~(F.col("loaded_at") < split)), table)
     return spark.table(table)

@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from locusflow.functions.ordering import ntz_literal
 from locusflow.plans import sample_history as sh
 from locusflow.plans.samples import latest_samples, validate_log
 from locusflow.session import new_run_dir
@@ -19,9 +20,9 @@ def _chunks(log):
     for cut in CUTS:
         cond = F.lit(True)
         if lower is not None:
-            cond &= F.col("loaded_at") >= F.lit(lower).cast("timestamp_ntz")
+            cond &= F.col("loaded_at") >= ntz_literal(lower)
         if cut is not None:
-            cond &= F.col("loaded_at") < F.lit(cut).cast("timestamp_ntz")
+            cond &= F.col("loaded_at") < ntz_literal(cut)
         yield log.where(cond)
         lower = cut
 
