@@ -161,10 +161,15 @@ def build_gene_models(spark: SparkSession, raw_table: str, root: str) -> DataFra
     written to a new folder and switched to only when complete, so a failed build
     leaves the previous tables readable. Returns the row count of each stored model.
     """
-    staged = publish_view(stage_genes(spark.table(raw_table)), "stg_hgnc")
-    replace_table(with_chromosome(staged), "int_hgnc", root)
-    replace_table(gene_symbols(staged), "int_parsed_gene_names", root)
-    replace_table(gene_proteins(staged), "int_parsed_uniprot", root)
+    publish_view(stage_genes(spark.table(raw_table)), "stg_hgnc")
+    # The three tables share one staging pass over the raw table.
+    staged = stage_genes(spark.table(raw_table)).persist()
+    try:
+        replace_table(with_chromosome(staged), "int_hgnc", root)
+        replace_table(gene_symbols(staged), "int_parsed_gene_names", root)
+        replace_table(gene_proteins(staged), "int_parsed_uniprot", root)
+    finally:
+        staged.unpersist()
     rows = [(name, kind, count_rows(spark, name)) for name, kind in GENE_MODELS]
     return spark.createDataFrame(rows, "model string, materialized string, row_count bigint")
 
