@@ -51,3 +51,13 @@ def test_no_python_evaluation(spark, tiny):
     for df in frames:
         plan = _plan(df)
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_no_window_over_a_whole_sample_of_raw_rows(spark, tiny):
+    plan = _plan(samples.late_arrivals(read_table(spark, tiny, "sample_log")))
+    windows = re.findall(r"Window \[.*?\], \[([^\]]*)\]", plan)
+    assert windows
+    # every window over raw rows is keyed by sample and time bucket; the one keyed by
+    # sample alone runs over per-bucket maxima
+    raw_row_windows = [w for w in windows if "_bucket" in w]
+    assert raw_row_windows and len(raw_row_windows) == len(windows) - 1
