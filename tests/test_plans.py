@@ -61,3 +61,9 @@ def test_no_window_over_a_whole_sample_of_raw_rows(spark, tiny):
     # sample alone runs over per-bucket maxima
     raw_row_windows = [w for w in windows if "_bucket" in w]
     assert raw_row_windows and len(raw_row_windows) == len(windows) - 1
+
+
+def test_reanalyses_use_grouped_aggregates_only(spark, tiny):
+    plan = _plan(samples.reanalysed_samples(read_table(spark, tiny, "sample_log")))
+    assert "Window" not in plan
+    assert "partial_" in plan
