@@ -105,13 +105,15 @@ def start_current_state(
 
 
 def read_current_state(spark: SparkSession, out_root: str) -> DataFrame:
-    """The stream-maintained current state, one row per sample."""
-    return spark.read.parquet(f"{out_root}/state").select(*SAMPLE_COLUMNS)
+    """The stream-maintained current state, one row per sample (none before the first batch)."""
+    schema = StructType([f for f in HISTORY_SCHEMA.fields if f.name in SAMPLE_COLUMNS])
+    return read_buckets(spark, f"{out_root}/state", None, schema).select(*SAMPLE_COLUMNS)
 
 
 def read_status_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Samples per current status from the stream-maintained per-bucket counts."""
-    counts = spark.read.parquet(f"{out_root}/status_counts")
+    schema = StructType([StructField("status", StringType()), StructField("samples", LongType())])
+    counts = read_buckets(spark, f"{out_root}/status_counts", None, schema)
     return counts.groupBy("status").agg(F.sum("samples").cast("bigint").alias("samples"))
 
 

@@ -113,3 +113,12 @@ def test_replayed_state_batch_changes_nothing(spark, odd_log):
     _same(streams.read_current_state(spark, out), latest_samples(odd_log))
     want = latest_samples(odd_log).groupBy("status").agg(F.count(F.lit(1)).alias("samples"))
     _same(streams.read_status_counts(spark, out), want)
+
+
+def test_reads_before_the_first_batch_are_empty(spark):
+    out = new_run_dir(spark, "t_stream")
+    assert streams.read_current_state(spark, out).count() == 0
+    assert streams.read_status_counts(spark, out).count() == 0
+    assert streams.read_stream_history(spark, out).count() == 0
+    assert streams.read_current_state(spark, out).columns == ["sample_id", "analysis_id", "disease", "sample_type",
+                                                               "status", "updated_at"]
