@@ -61,7 +61,7 @@ def source_epochs(
     share: float = 1.5,
     max_epochs: int = 2,
     seed: int = 11,
-    group_rows: int = 50000,
+    group_rows: int = 2000,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
