@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusflow.llm.tables import stored, table
+from locusflow.llm.tables import bounded_sample, stored, table
 from locusflow.llm.vectors import block_of, matrix, merged, searched, usable_vectors
 
 
@@ -126,7 +126,7 @@ def forest_neighbours(
     asked, longest = rows.agg(F.count(F.when(is_query, 1)), F.max(norm)).first()
     if longest is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("v").toArrow()
+    sample = bounded_sample(rows, "id", sample_rows).select("v").toArrow()
     forest = Forest(matrix(sample["v"]), longest, trees, depth, seed)
     budget = max(1, round(search_share * trees * 2**depth))
 

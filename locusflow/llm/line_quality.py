@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusflow.llm.tables import table
+from locusflow.llm.tables import bounded_sample, table
 from locusflow.llm.words import blocks, joined, span_hashes, word_spans
 
 # Byte classes counted per line: upper case, digits, white space, non-ASCII, and symbols.
@@ -117,8 +117,8 @@ def train_line_field(examples: DataFrame, max_docs: int = 6000, max_chars: int =
     At most ``max_docs`` documents of at most ``max_chars`` characters are used, picked by
     the hash of their id. Long ones are learned from as chains of ``chain`` lines.
     """
-    usable = examples.where(F.col("label").isin(0, 1) & (F.char_length(F.coalesce("text", F.lit(""))) <= max_chars))
-    rows = usable.orderBy(F.xxhash64("doc"), "doc").limit(max_docs).select("text", "label").toArrow()
+    picked = bounded_sample(examples.where(F.col("label").isin(0, 1)), "doc", max_docs)
+    rows = picked.where(F.char_length(F.coalesce("text", F.lit(""))) <= max_chars).select("text", "label").toArrow()
     if not len(rows):
         return None
     texts = [(t or "").encode() for t in rows["text"].to_pylist()]

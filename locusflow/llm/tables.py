@@ -41,3 +41,14 @@ def restored(docs: DataFrame, text_col: str, computed: dict[str, Column] | None
         (F.col("text") if c == text_col else F.col("rest").getField(c)).alias(c) for c in docs.columns if c not in computed
     ]
     return kept + [e.alias(c) for c, e in computed.items()]
+
+
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, picked by the hash of ``key``; all of a table that is smaller.
+
+    Tasks pass on only rows below a hash that about so many rows stay under, so what meets in
+    the end is bounded, however large the table.
+    """
+    share = min(1.0, 1.1 * most / max(1, rows.count()))
+    low = F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40))
+    return rows.where(low).orderBy(F.xxhash64(key), key).limit(most)
