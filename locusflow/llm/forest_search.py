@@ -123,10 +123,12 @@ def forest_neighbours(
     usable = usable_vectors(vectors, id_col, vector_col).where(F.exists("v", lambda x: x != 0))
     rows = stored(usable, "forest-search")
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    asked, longest = rows.agg(F.count(F.when(is_query, 1)), F.max(norm)).first()
+    count, asked, longest = rows.agg(F.count(F.lit(1)), F.count(F.when(is_query, 1)), F.max(norm)).first()
     if longest is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     sample = bounded_sample(rows, "id", sample_rows).select("v").toArrow()
+    # Small tables get fewer cuts, so that a leaf holds more than the neighbours wanted.
+    depth = max(0, min(depth, int(np.log2(max(1.0, count / (2 * k))))))
     forest = Forest(matrix(sample["v"]), longest, trees, depth, seed)
     budget = max(1, round(search_share * trees * 2**depth))
 

@@ -17,6 +17,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from locusflow.llm.tables import keyed, restored, stored, table
 from locusflow.session import new_run_dir
@@ -73,7 +74,7 @@ def _line_keys(text, min_chars: int):
     return F.array_distinct(F.filter(keys, lambda k: F.char_length(k) >= min_chars))
 
 
-@F.pandas_udf("text string, dropped bigint")
+@F.pandas_udf(StructType().add("text", StringType()).add("dropped", LongType()))
 def _without(texts: pd.Series, hashes: pd.Series) -> pd.DataFrame:
     """Each text without the lines whose keys have one of the given hashes."""
     kept_texts, dropped = [], []

@@ -161,7 +161,7 @@ def pack_documents(
     tokenizer_dir: str,
     capacity: int = 1024,
     end_id: int = 2,
-    group_rows: int = 100000,
+    group_rows: int = 4000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -185,8 +185,8 @@ def pack_documents(
 
     # Numbers within a length: counted per group of rows first, so that a length that most
     # pieces share is numbered by many tasks.
-    groups = max(1, -(-int(counts.sum()) // group_rows))
-    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc", "piece"), F.lit(groups)))
+    groups = F.split(F.lit(",".join(str(-(-n // group_rows) or 1) for n in counts.tolist())), ",").cast("array<bigint>")
+    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc", "piece", "ids_crc32"), F.get(groups, F.col("length").cast("int"))))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = grouped.groupBy("length", "part").count().select(
         "length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")

@@ -46,15 +46,18 @@ def markov_ratios(samples: DataFrame) -> DataFrame:
     """``(pair, ratio)``: how much likelier a random string continues a character so.
 
     ``samples`` holds ``value`` (two or more characters) and ``is_random``. The ratio is
-    the natural logarithm of the two models' transition probabilities, each smoothed by half
-    a count per pair.
+    the natural logarithm of the two models' transition probabilities. Rare transitions lean
+    on how often the model's strings hold the second character at all.
     """
     n = len(_CHARS)
     seen = samples.where(F.char_length("value") > 1).select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = seen.groupBy("pair").agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("plain"))
     grid = samples.sparkSession.range(n * n).select(F.col("id").cast("int").alias("pair")).join(counts, "pair", "left").na.fill(0)
-    of_first = Window.partitionBy(F.floor(F.col("pair") / n))
-    chance = lambda c: (F.col(c) + 0.5) / (F.sum(c).over(of_first) + 0.5 * n)
+    of_first, of_second = Window.partitionBy(F.floor(F.col("pair") / n)), Window.partitionBy(F.col("pair") % n)
+    grid = grid.withColumns({f"{c}_second": F.sum(c).over(of_second) for c in ("random", "plain")})
+    all_pairs = grid.agg(F.sum("random").alias("random_all"), F.sum("plain").alias("plain_all")).first()
+    overall = lambda c: (F.col(f"{c}_second") + 0.5) / ((all_pairs[f"{c}_all"] or 0) + 0.5 * n)
+    chance = lambda c: (F.col(c) + 5 * overall(c)) / (F.sum(c).over(of_first) + 5)
     return grid.select("pair", F.log(chance("random") / chance("plain")).alias("ratio"))
 
 

@@ -51,9 +51,9 @@ class Subwords:
             return np.concatenate(each), np.r_[0, np.cumsum([len(x) for x in each])]
         data = np.frombuffer(b"".join(texts) + b"\0" * 8, np.uint8)
         ends = np.cumsum([len(t) for t in texts])
-        begin, length = self._parts(data, ends)
-        if not len(begin):
+        if not ends[-1]:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+        begin, length = self._parts(data, ends)
         distinct, first, which = np.unique(span_hashes(data, begin, length), return_index=True, return_inverse=True)
         at, size, ids = self._ids_of(distinct, data, begin[first], length[first])
         sizes = size[which]
@@ -66,7 +66,7 @@ class Subwords:
         n = int(ends[-1])
         last, this = data[: n - 1], data[1:n]
         solid = _SOLID[last]
-        solid[1:] |= _TWO_BYTE[data[: n - 2]] & (last[1:] >= 0x80)
+        solid[1:] |= _TWO_BYTE[data[: max(0, n - 2)]] & (last[1:] >= 0x80)
         cut = np.zeros(n, bool)
         cut[1:] = (SPACE[this] & solid) | (_MARK[this] & _LETTER[last])
         starts = np.r_[0, ends[:-1]]
