@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LONG_TEXT = r"^[+-]?[0-9]+$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_LONG_TEXT = r"\A[+-]?[0-9]+\z"
+_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _trimmed(col: Column) -> Column:

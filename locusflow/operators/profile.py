@@ -28,22 +28,25 @@ def column_profile(df: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     longest non-NULL value and is NULL when every value is NULL.
     """
     counted = _long_form(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return counted.groupBy("column_name").agg(
+    profile = counted.groupBy("column_name").agg(
         F.sum("n").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).alias("empty_count"),
         F.count("value").alias("distinct_count"),
         F.max(F.length("value")).cast("int").alias("max_length"),
     )
+    # An empty table has no values to group, but still a row per column.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns or df.columns], "column_name string")
+    return names.join(profile, "column_name", "left").na.fill(0, ["row_count", "null_count", "empty_count", "distinct_count"])
 
 
-def approx_column_profile(df: DataFrame, columns: Sequence[str] = (), rsd: float = 0.01) -> DataFrame:
-    """Per column: exact null_count and a HyperLogLog++ estimate of distinct values.
+def approx_column_profile(df: DataFrame, columns: Sequence[str] = (), lg_k: int = 14) -> DataFrame:
+    """Per column: exact null_count and a HyperLogLog estimate of distinct values.
 
     Only one sketch per column and task crosses the shuffle.
     """
     long = _long_form(df, columns)
     return long.groupBy("column_name").agg(
         F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.approx_count_distinct("value", rsd).alias("approx_distinct"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)), F.lit(0)).alias("approx_distinct"),
     )

@@ -53,13 +53,14 @@ def append_stamped(spark: SparkSession, table: str, values: tuple, clock: dateti
 
 
 def append_sample_changes(
-    spark: SparkSession, log: DataFrame, table: str, location: str, clock: datetime.datetime = CLOCK_READING
+    spark: SparkSession, log: DataFrame, table: str, location: str, clock: datetime.datetime | None = None
 ) -> DataFrame:
     """Create the typed sample table if absent, append the log rows by column name,
-    then append the run-control change stamped with ``clock``. Returns the table."""
+    then append the run-control change stamped with ``clock``, by default the current UTC time. Returns the table."""
     create_table_if_absent(spark, table, SAMPLE_TABLE_DDL, location)
     append_by_name(log, table)
-    append_stamped(spark, table, CONTROL_CHANGE, clock)
+    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    append_stamped(spark, table, CONTROL_CHANGE, clock or now)
     return spark.table(table)
 
 
@@ -91,7 +92,7 @@ def _fresh_table(spark: SparkSession, job: str) -> tuple[str, str]:
 
 def run_append_sample_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     table, location = _fresh_table(spark, "sample_changes")
-    return append_sample_changes(spark, read_table(spark, data_dir, "sample_log"), table, location)
+    return append_sample_changes(spark, read_table(spark, data_dir, "sample_log"), table, location, CLOCK_READING)
 
 
 def run_append_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -313,11 +313,11 @@ def approx_quantiles(values: DataFrame, column: str, qs: tuple[float, ...] = (0.
     return est.select(F.inline(zipped)).select(F.col("q").cast("double"), F.col(column).cast("double"))
 
 
-def approx_daily_active(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active(log: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct samples with a row on each event day."""
     rows = with_event_dates(log)
     return rows.groupBy(F.to_date("updated_at").alias("day")).agg(
-        F.approx_count_distinct("sample_id", rsd).alias("approx_samples")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("sample_id", lg_k)), F.lit(0)).alias("approx_samples")
     )
 
 

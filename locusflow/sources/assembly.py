@@ -24,8 +24,9 @@ ASSEMBLY_SCHEMA = StructType(
     [StructField(c, LongType() if c == "Sequence_length" else StringType()) for c in ASSEMBLY_COLUMNS]
 )
 
-# Marks a null in the seed file, so that '' and 'na' round-trip as text.
-SEED_NULL = "\\N"
+# Marks a null in the seed file. No field of a tab-separated report can hold a tab, so every
+# text comes back as it was.
+SEED_NULL = "\t"
 
 _SEED_CSV_OPTIONS = {
     "header": "true",
@@ -64,9 +65,9 @@ def read_assembly_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_assembly_seed(report: DataFrame, path: str) -> str:
-    """Write the report as a headered CSV seed: fields quoted only when needed,
+    """Write the report as one CSV file with one header (a report has a few hundred rows): fields quoted only when needed,
     embedded quotes doubled, nothing trimmed, no index column."""
-    report.select(*ASSEMBLY_COLUMNS).write.mode("errorifexists").options(**_SEED_CSV_OPTIONS).csv(path)
+    report.select(*ASSEMBLY_COLUMNS).coalesce(1).write.mode("errorifexists").options(**_SEED_CSV_OPTIONS).csv(path)
     return path
 
 

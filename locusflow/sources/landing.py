@@ -14,6 +14,6 @@ def list_landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> D
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return files.select(
-        F.url_decode(F.regexp_extract("path", r"[^/]+$", 0)).alias("file_name"),
+        F.regexp_extract("path", r"[^/]+$", 0).alias("file_name"),
         F.col("length").cast("bigint").alias("length"),
     )

@@ -70,11 +70,6 @@ def read_headed_tsv(spark: SparkSession, paths: Sequence[str], columns: Sequence
 
     Header columns not in ``columns`` are ignored; a file lacking one of ``columns``
     or holding a line whose field count differs from its header fails the read.
-
-    Spark's CSV reader only counts the fields of a line when it parses all of them, so
-    this turns off CSV column pruning for the session
-    (``spark.sql.csv.parser.columnPruning.enabled``); the setting must stay off until
-    the returned rows have been read.
     """
     if not paths:
         raise ValueError("no landed files to read")
@@ -84,8 +79,6 @@ def read_headed_tsv(spark: SparkSession, paths: Sequence[str], columns: Sequence
         headers = list(pool.map(lambda p: header_line(spark, p), paths))
     for path, header in zip(paths, headers):
         groups.setdefault(header, []).append(path)
-    # The field-count check needs every field parsed, not only the selected ones.
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     parts = []
     for header, files in groups.items():
         names = header.split("\t")
@@ -94,7 +87,8 @@ def read_headed_tsv(spark: SparkSession, paths: Sequence[str], columns: Sequence
             raise ValueError(f"landed files {files[:3]} lack columns {missing}")
         positional = [f"_c{i}" for i in range(len(names))]
         schema = ", ".join(f"`{c}` string" for c in [*positional, _BAD])
-        raw = spark.read.schema(schema).options(**_RELEASE_CSV_OPTIONS).csv(files)
+        # The field-count check needs every field parsed, not only the selected ones.
+        raw = spark.read.schema(schema).options(**_RELEASE_CSV_OPTIONS).option("columnPruning", "false").csv(files)
         by_name = {n: i for i, n in reversed(list(enumerate(names)))}
         bad = F.col(_BAD)
         checked = [

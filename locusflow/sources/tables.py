@@ -8,7 +8,6 @@ readable and a reader never sees a half-written one.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,10 +45,14 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: list[str] |
     writer.save(location)
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and (partition_by or spark.table(name).dtypes != df.dtypes):
+        # Other columns, or partitions that must all switch at once: a new catalog entry.
+        # The table's files lie outside the catalog and stay.
+        spark.sql(f"DROP TABLE {_quote(name)}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
-        if partition_by:
-            _repoint_partitions(spark, name, location, len(partition_by))
         spark.catalog.refreshTable(name)
     else:
         schema_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
@@ -60,48 +63,6 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: list[str] |
     return spark.table(name)
 
 
-def _partition_folders(spark: SparkSession, location: str, depth: int) -> dict[tuple, str]:
-    """Partition spec -> folder for every ``col=value`` folder ``depth`` levels down."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(location)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    level = [((), root)]
-    for _ in range(depth):
-        deeper = []
-        for spec, path in level:
-            for st in fs.listStatus(path):
-                folder = st.getPath().getName()
-                if st.isDirectory() and "=" in folder and not folder.startswith(("_", ".")):
-                    col, value = folder.split("=", 1)
-                    deeper.append(((*spec, (col, unquote(value))), st.getPath()))
-        level = deeper
-    return {spec: path.toString() for spec, path in level}
-
-
-def _spec_sql(spec: tuple) -> str:
-    return ", ".join(f"`{c}` = '" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for c, v in spec)
-
-
-def _repoint_partitions(spark: SparkSession, name: str, location: str, depth: int) -> None:
-    """Point every partition of ``name`` at its folder under ``location``.
-
-    Moving a partitioned table leaves its partitions where they were, so partitions
-    missing from the new contents are dropped and the others are moved or added.
-    """
-    table = _quote(name)
-    new = _partition_folders(spark, location, depth)
-    old = set()
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        old.add(tuple((kv.split("=", 1)[0], unquote(kv.split("=", 1)[1])) for kv in row[0].split("/")))
-    for spec in old - set(new):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec_sql(spec)})")
-    for spec, path in new.items():
-        if spec in old:
-            spark.sql(f"ALTER TABLE {table} PARTITION ({_spec_sql(spec)}) SET LOCATION '{path}'")
-        else:
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({_spec_sql(spec)}) LOCATION '{path}'")
-
-
 def count_rows(spark: SparkSession, name: str) -> int:
     """Rows returned by a full read of the stored table or view ``name``."""
     return spark.table(name).count()
