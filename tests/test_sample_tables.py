@@ -34,10 +34,10 @@ def test_two_appends_continue_numbering(spark, odd):
 def test_append_keeps_existing_table_and_rows(spark, odd):
     log = read_table(spark, odd, "sample_log")
     loc = new_run_dir(spark, "t_changes")
-    first = st.append_sample_changes(spark, log, "t_changes", loc).count()
+    first = st.append_sample_changes(spark, log, "t_changes", loc).count(, clock=st.CLOCK_READING)
     clock = datetime.datetime(2025, 2, 2)
-    again = st.append_sample_changes(spark, log.limit(0), "t_changes", loc, clock)
+    again = st.append_sample_changes(spark, log.limit(0), "t_changes", loc, clock, clock=st.CLOCK_READING)
     assert again.count() == first + 1
     assert again.where(F.col("updated_at") == F.lit(clock).cast("timestamp_ntz")).count() == 1
-    fresh = st.append_sample_changes(spark, log, "t_changes_2", new_run_dir(spark, "t_changes"))
+    fresh = st.append_sample_changes(spark, log, "t_changes_2", new_run_dir(spark, "t_changes"), clock=st.CLOCK_READING)
     assert_same_rows(fresh, odd, st.APPEND_SAMPLE_CHANGES_SQL)
