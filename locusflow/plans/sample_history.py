@@ -34,6 +34,7 @@ HISTORY_COLUMNS = [*SAMPLE_COLUMNS, *VERSION_COLUMNS]
 # Load cutoffs of the three scheduled runs; None means "after all rows".
 SCHEDULED_CUTOFFS = [datetime.datetime(2024, 3, 1), datetime.datetime(2024, 5, 1), None]
 AS_OF = datetime.datetime(2024, 4, 15)
+_CUTOFF_LABEL = "%Y%m%dT%H%M%S%f"
 
 
 def _history_sql(cutoffs: str) -> str:
@@ -99,6 +100,7 @@ WITH h AS ({SNAPSHOT_INCREMENTAL_SQL})
 SELECT sample_id, 'several_open' AS problem FROM h WHERE valid_to IS NULL GROUP BY sample_id HAVING count(*) > 1
 UNION
 SELECT a.sample_id, 'overlap' FROM h a JOIN h b ON a.sample_id = b.sample_id AND a.scd_id < b.scd_id
+ AND (a.valid_to IS NULL OR a.valid_to > a.valid_from) AND (b.valid_to IS NULL OR b.valid_to > b.valid_from)
  AND a.valid_from < coalesce(b.valid_to, TIMESTAMP '9999-12-31') AND b.valid_from < coalesce(a.valid_to, TIMESTAMP '9999-12-31')
 UNION
 SELECT sample_id, 'empty_interval' FROM h WHERE valid_to IS NOT NULL AND valid_to <= valid_from
@@ -141,11 +143,32 @@ def apply_snapshot_run(spark: SparkSession, root: str, current: DataFrame, label
     return read_full_history(spark, root)
 
 
+def carried_rows(spark: SparkSession, log: DataFrame, root: str, cutoff: datetime.datetime | None) -> DataFrame:
+    """``current_rows``, computed from the rows loaded since an earlier run.
+
+    The state at every cutoff is stored next to the history, one row per sample, so a run
+    reads the log only from the last stored cutoff on. A cutoff must lie in the past: rows
+    that are later given an older load time are not seen. Without a cutoff nothing is
+    stored, as more rows may follow.
+    """
+    states = [(datetime.datetime.strptime(v.label, _CUTOFF_LABEL), v.path) for v in complete_versions(spark, f"{root}/_latest")]
+    states = [s for s in states if cutoff is None or s[0] <= cutoff]
+    rows = log if cutoff is None else log.where(F.col("loaded_at") < ntz_literal(cutoff))
+    if states:
+        since, path = max(states)
+        new = rows.where((F.col("loaded_at") >= ntz_literal(since)) | F.col("loaded_at").isNull())
+        rows = new.select(*SAMPLE_COLUMNS).unionByName(spark.read.parquet(path))
+    current = latest_samples(rows)
+    if cutoff is None:
+        return current
+    return spark.read.parquet(write_version(current, f"{root}/_latest", cutoff.strftime(_CUTOFF_LABEL)))
+
+
 def scheduled_history(spark: SparkSession, log: DataFrame, root: str, cutoffs) -> DataFrame:
     """History after one run per cutoff, in order, each applied to the stored history."""
     out = None
     for i, cutoff in enumerate(cutoffs):
-        out = apply_snapshot_run(spark, root, current_rows(log, cutoff), f"run-{i:05d}")
+        out = apply_snapshot_run(spark, root, carried_rows(spark, log, root, cutoff), f"run-{i:05d}")
     return out
 
 
@@ -153,18 +176,19 @@ def _day_start(day: datetime.date):
     return ntz_literal(day)
 
 
-def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_per_version: int = 92) -> DataFrame:
+def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_per_version: int = 366) -> DataFrame:
     """History after one snapshot run per load day, from the first to the last load day.
 
     Days are replayed set-wise in chunks of ``days_per_version``; each chunk's history
     is a run labelled with its last day, which stores the open versions after it and the
     versions it closed. Each run has a fixed cost (a few jobs), so runs are kept coarse
-    (a quarter by default): the chunk size only sets how much work a restart repeats,
+    (a year by default): the chunk size only sets how much work a restart repeats,
     not the result. Next to it the job keeps the latest row of
     every sample so far (``_state``), so a chunk reads only the log rows loaded in its
     own days (a load-time range that Parquet statistics can skip to) plus that compact
-    state, never the whole log again. After a stop the job resumes from the newest
-    complete history version's day, so no day is applied twice or skipped.
+    state, never the whole log again. The newest load day may still receive rows, so its
+    run is provisional: the next job replays that day. After a stop the job resumes from
+    the newest settled day, so no day is applied twice or skipped.
     """
     ties = ["analysis_id", "disease", "sample_type", "status"]
     keyed = log.where(F.col("sample_id").isNotNull()).select(*SAMPLE_COLUMNS, "loaded_at")
@@ -177,14 +201,15 @@ def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_pe
     state_root = f"{root}/_state"
     latest = latest_run_label(spark, root)
     done = datetime.date.fromisoformat(latest) if latest else None
-    opened = read_open(spark, root)
+    opened = read_open(spark, root, settled=True)
     state = None
     if done is not None:
-        state_path = dict(complete_versions(spark, state_root)).get(latest)
+        state_path = {v.label: v.path for v in complete_versions(spark, state_root)}.get(latest)
         state = spark.read.parquet(state_path) if state_path else None
     start = first_day if done is None else done + datetime.timedelta(days=1)
     while start <= last_day:
-        end = min(start + datetime.timedelta(days=days_per_version - 1), last_day)
+        newest = start == last_day
+        end = start if newest else min(start + datetime.timedelta(days=days_per_version), last_day) - datetime.timedelta(days=1)
         loaded = F.col("loaded_at") < _day_start(end + datetime.timedelta(days=1))
         if done is not None:
             loaded = loaded & (F.col("loaded_at") >= _day_start(start))
@@ -200,12 +225,13 @@ def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_pe
                 opened, daily, "sample_id", "updated_at", ties, "_day", SAMPLE_COLUMNS, done_through=done,
                 changes_only=True,
             )
-            carried = latest_per_key(daily, ["sample_id"], "updated_at", ties)
-            state_path = write_version(carried, state_root, end.isoformat())
-            write_run(changes.select(*HISTORY_COLUMNS), root, end.isoformat())
+            if not newest:
+                carried = latest_per_key(daily, ["sample_id"], "updated_at", ties)
+                state = spark.read.parquet(write_version(carried, state_root, end.isoformat()))
+            write_run(changes.select(*HISTORY_COLUMNS), root, end.isoformat(), provisional=newest)
         finally:
             daily.unpersist()
-        opened, state = read_open(spark, root), spark.read.parquet(state_path)
+        opened = read_open(spark, root)
         done, start = end, end + datetime.timedelta(days=1)
     return read_full_history(spark, root)
 
@@ -214,7 +240,8 @@ def history_integrity(history: DataFrame) -> DataFrame:
     """Problems that make a history invalid, one row per sample and problem."""
     per = Window.partitionBy("sample_id").orderBy("valid_from", F.asc_nulls_last("valid_to"), "scd_id")
     end = F.coalesce(F.col("valid_to"), ntz_literal(datetime.datetime(9999, 12, 31)))
-    flagged = history.select(
+    # An empty interval shares no moment with another.
+    flagged = history.where(end > F.col("valid_from")).select(
         "sample_id",
         "valid_from",
         "valid_to",
@@ -328,12 +355,14 @@ def run_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_sample_mart(spark: SparkSession, log: DataFrame, root: str, label: str) -> DataFrame:
     """The scheduled sample job over the whole log.
 
-    Publishes the current state as a view, stores the results of its ten checks,
+    Publishes the current state as a view, reads the rows loaded since the last stored
+    state, stores the results of its ten checks,
     then applies one snapshot run to the stored history (preconditions are stored
     before the history is written). Rerunning on the same log leaves the history
     unchanged, and a stopped run can simply be started again.
     """
-    current = publish_view(latest_samples(log), "source_mrt_samples")
+    publish_view(latest_samples(log), "source_mrt_samples")
+    current = carried_rows(spark, log, root, None)
     write_version(sample_checks(current).coalesce(1), f"{root}/_checks", label)
     return apply_snapshot_run(spark, root, current, label)
 

@@ -15,7 +15,7 @@ from locusflow.operators.dedup import latest_per_key
 from locusflow.operators.quality import null_counts, repeated_values, unaccepted_values
 from locusflow.operators.scans import max_before
 from locusflow.session import shared_dir
-from locusflow.sources.tables import publish_view, read_table, replace_table
+from locusflow.sources.tables import publish_view, read_table, replace_split_tables
 
 SAMPLE_COLUMNS = ["sample_id", "analysis_id", "disease", "sample_type", "status", "updated_at"]
 LOG_COLUMNS = [*SAMPLE_COLUMNS, "loaded_at"]
@@ -292,15 +292,23 @@ def disease_status_matrix(current: DataFrame) -> DataFrame:
 def turnaround_to_ready(log: DataFrame) -> DataFrame:
     """Per sample: first DNA extraction, first ready at or after it, and the hours between.
 
-    The ready times are reduced to distinct (sample, time) pairs before they meet the
-    per-sample start times; a hot sample's share is split by adaptive skew handling.
+    Ready times are reduced to the earliest of each sample and day before they meet the
+    start times. Only on the day of the start do single times matter; these are joined by
+    sample and day, so no task gets all rows of a sample that holds much of the log.
     """
     rows = with_event_dates(log)
     started = rows.where(F.col("status") == "dna_extraction").groupBy("sample_id").agg(
         F.min("updated_at").alias("started_at")
     )
-    ready = rows.where(F.col("status") == "ready").select("sample_id", F.col("updated_at").alias("ready_at")).distinct()
-    after = ready.join(started, "sample_id").where(F.col("ready_at") >= F.col("started_at"))
+    started = started.withColumn("day", F.to_date("started_at"))
+    ready = rows.where(F.col("status") == "ready").select(
+        "sample_id", F.to_date("updated_at").alias("day"), F.col("updated_at").alias("ready_at")
+    )
+    daily = ready.groupBy("sample_id", F.col("day").alias("ready_day")).agg(F.min("ready_at").alias("ready_at"))
+    later = daily.join(started, "sample_id").where(F.col("ready_day") > F.col("day"))
+    same_day = ready.join(started, ["sample_id", "day"]).where(F.col("ready_at") >= F.col("started_at"))
+    found = ["sample_id", "started_at", "ready_at"]
+    after = later.select(*found).unionByName(same_day.select(*found))
     first = after.groupBy("sample_id", "started_at").agg(F.min("ready_at").alias("ready_at"))
     return first.select("sample_id", "started_at", "ready_at", _hours_between(F.col("started_at"), F.col("ready_at")).alias("hours"))
 
@@ -397,17 +405,16 @@ def run_check_sample_accepted_values(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_sample_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write valid rows to ``sample_log_clean`` and the rest, with reasons, to
+    """Write valid rows to the table ``sample_log_clean`` and the rest, with reasons, to
     ``sample_log_quarantined``; return both.
 
-    The log is validated once and written once, split into two folders by lane; each
-    table points at its own folder.
+    The log is validated and written once, split into two folders; each table points at
+    its own.
     """
     checked = validate_log(read_table(spark, data_dir, "sample_log"))
-    lanes = checked.withColumn("lane", F.when(F.size("reasons") == 0, "clean").otherwise("quarantined"))
-    stored = replace_table(lanes, "sample_log_lanes", sample_root(spark), partition_by=["lane"])
-    clean = publish_view(stored.where(F.col("lane") == "clean").drop("lane"), "sample_log_clean")
-    held = publish_view(stored.where(F.col("lane") == "quarantined").drop("lane"), "sample_log_quarantined")
+    lane = F.when(F.size("reasons") == 0, "clean").otherwise("quarantined")
+    tables = {"clean": "sample_log_clean", "quarantined": "sample_log_quarantined"}
+    clean, held = replace_split_tables(checked, lane, tables, sample_root(spark))
     return clean.unionByName(held)
 
 

@@ -1,52 +1,49 @@
 """Type-2 history stored as one immutable folder per snapshot run.
 
-A run writes ``<root>/v=<label>--<id>/`` in a single job, partitioned by ``state``:
-``state=open`` holds every open version after the run (one per key) and
-``state=closed`` only the versions this run closed. Closed versions never change, so
-the current history is the closed part of every complete run plus the open part of the
-newest complete run. A run therefore rewrites the open versions and adds what it
-closed; it never rewrites history that earlier runs closed.
-
-A run counts once Spark's committer has marked its folder complete (``_SUCCESS``); a
-run that fails half-way is ignored by readers and a restart writes a new folder.
+A run writes one version folder in a single job, partitioned by ``state``: ``state=open``
+holds every open version after the run (one per key) and ``state=closed`` only the versions
+this run closed. Closed versions never change, so the current history is the closed part of
+every complete run plus the open part of the newest complete run. A run therefore rewrites
+the open versions and adds what it closed; it never rewrites history that earlier runs closed.
+
+A run over input that may still grow is stored as provisional: it counts only while it is
+the newest one, and the next run starts from the settled runs before it.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusflow.sources.versions import complete_versions
+from locusflow.sources.versions import Version, complete_versions, write_version
 
-_RUN = "v"
-_STATE = "state"
+_PROVISIONAL = ".provisional"
 
 
-def _runs(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """``(label, run name)`` of every complete run, oldest first."""
-    return [(label, path.rstrip("/").rsplit("/", 1)[1][len(_RUN) + 1:]) for label, path in complete_versions(spark, root)]
+def _runs(spark: SparkSession, root: str, settled: bool = False) -> list[Version]:
+    """The complete runs that count, oldest first; with ``settled``, no provisional one."""
+    runs = complete_versions(spark, root)
+    newest = runs[-1:] if not settled else []
+    return [r for r in runs if not r.label.endswith(_PROVISIONAL) or r in newest]
 
 
 def latest_run_label(spark: SparkSession, root: str) -> str | None:
-    """Label of the newest complete run, or None before the first."""
-    runs = _runs(spark, root)
-    return runs[-1][0] if runs else None
+    """Label of the newest settled run, or None before the first."""
+    runs = _runs(spark, root, settled=True)
+    return runs[-1].label if runs else None
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", root).parquet(root)
 
 
-def read_open(spark: SparkSession, root: str) -> DataFrame | None:
+def read_open(spark: SparkSession, root: str, settled: bool = False) -> DataFrame | None:
     """Open versions after the newest complete run, or None before the first run."""
-    runs = _runs(spark, root)
+    runs = _runs(spark, root, settled)
     if not runs:
         return None
-    latest = runs[-1][1]
-    rows = _stored(spark, root).where((F.col(_RUN) == latest) & (F.col(_STATE) == "open"))
-    return rows.drop(_RUN, _STATE)
+    rows = _stored(spark, root).where((F.col("v") == runs[-1].name) & (F.col("state") == "open"))
+    return rows.drop("v", "state")
 
 
 def read_full_history(spark: SparkSession, root: str) -> DataFrame | None:
@@ -54,16 +51,12 @@ def read_full_history(spark: SparkSession, root: str) -> DataFrame | None:
     runs = _runs(spark, root)
     if not runs:
         return None
-    names = [name for _, name in runs]
-    latest = names[-1]
-    keep = ((F.col(_STATE) == "closed") & F.col(_RUN).isin(names)) | (
-        (F.col(_STATE) == "open") & (F.col(_RUN) == latest)
-    )
-    return _stored(spark, root).where(keep).drop(_RUN, _STATE)
+    closed = (F.col("state") == "closed") & F.col("v").isin([r.name for r in runs])
+    opened = (F.col("state") == "open") & (F.col("v") == runs[-1].name)
+    return _stored(spark, root).where(closed | opened).drop("v", "state")
 
 
-def write_run(changes: DataFrame, root: str, label: str) -> None:
+def write_run(changes: DataFrame, root: str, label: str, provisional: bool = False) -> None:
     """Store one run's touched versions (open after the run, or closed by it)."""
     state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
-    path = f"{root.rstrip('/')}/{_RUN}={label}--{uuid.uuid4().hex[:12]}"
-    changes.withColumn(_STATE, state).write.mode("errorifexists").partitionBy(_STATE).parquet(path)
+    write_version(changes.withColumn("state", state), root, label + _PROVISIONAL * provisional, "state")

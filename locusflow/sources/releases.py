@@ -98,6 +98,15 @@ def read_headed_tsv(spark: SparkSession, paths: Sequence[str], columns: Sequence
             for c in columns
         ]
         parts.append(raw.select(*checked))
+        # Spark's CSV source passes over lines of white space only; they are lines all the same.
+        fields = F.split("value", "\t", -1)
+        cells = [
+            F.when(F.size(fields) == len(names), F.nullif(F.get(fields, F.lit(by_name[c])), F.lit("")))
+            .otherwise(F.raise_error(F.lit("blank line in landed release file")))
+            .alias(c)
+            for c in columns
+        ]
+        parts.append(spark.read.text(files).where(F.col("value").rlike(r"\A[\x00-\x20]*\z")).select(*cells))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,10 +44,28 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
+    return _point_table(spark, name, location, df.schema, partition_by)
+
+
+def replace_split_tables(df: DataFrame, part: Column, tables: dict[str, str], root: str) -> list[DataFrame]:
+    """Fully replace several tables with the parts of ``df``, which is computed once.
+
+    ``part`` names each row's part and ``tables`` the table of every part.
+    """
+    spark = df.sparkSession
+    location = f"{root.rstrip('/')}/{'-'.join(tables.values())}/v-{uuid.uuid4().hex}"
+    df.withColumn("_part", part).write.mode("errorifexists").partitionBy("_part").parquet(location)
+    return [_point_table(spark, name, f"{location}/_part={value}", df.schema) for value, name in tables.items()]
+
+
+def _point_table(
+    spark: SparkSession, name: str, location: str, schema: StructType, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Make the catalog entry ``name`` show the files at ``location``."""
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
     exists = spark.catalog.tableExists(name)
-    if exists and (partition_by or spark.table(name).dtypes != df.dtypes):
+    if exists and (partition_by or [(f.name, f.dataType) for f in spark.table(name).schema] != [(f.name, f.dataType) for f in schema]):
         # Other columns, or partitions that must all switch at once: a new catalog entry.
         # The table's files lie outside the catalog and stay.
         spark.sql(f"DROP TABLE {_quote(name)}")
@@ -55,7 +74,7 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: list[str] |
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
-        schema_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        schema_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(f"CREATE TABLE {_quote(name)} ({schema_ddl}) USING parquet{parts} LOCATION '{location}'")
         if partition_by:

@@ -1,51 +1,57 @@
 """Immutable versions of a dataset under one root folder.
 
-Each write goes to a new sub-folder; a version counts only once Spark's output
-committer has marked it complete (``_SUCCESS``). Readers take the newest complete
-version, so a run that stops half-way leaves the previous version current, and a
-restarted run simply writes another new folder.
+Each write goes to a new, numbered sub-folder; a version counts only once Spark's output
+committer has marked it complete (``_SUCCESS``). Readers take the complete version with the
+highest number, so a run that stops half-way leaves the previous version current, and a
+restarted run simply writes another new folder, also under a label used before.
 """
 
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+class Version(NamedTuple):
+    """One stored version: its number in order of writing, its label and its folder."""
+
+    number: int
+    label: str
+    path: str
+
+    @property
+    def name(self) -> str:
+        """The value of the partition column ``v`` for this version's rows."""
+        return self.path.rstrip("/").rsplit("/", 1)[1][2:]
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """``(label, path)`` of every complete version under ``root``, oldest label first."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
+def _versions(spark: SparkSession, root: str) -> list[tuple[Version, bool]]:
+    """Every version under ``root`` in order of writing, and whether it is complete."""
     jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = []
-    for st in fs.listStatus(p):
-        if not st.isDirectory():
-            continue
+    for st in fs.listStatus(folder) if fs.exists(folder) else []:
         name = st.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            label = name[2:].rsplit("--", 1)[0]
-            found.append((label, st.getPath().toString()))
+        if st.isDirectory() and name.startswith("v="):
+            number, rest = name[2:].split(".", 1)
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            found.append((Version(int(number), rest.rsplit("--", 1)[0], st.getPath().toString()), done))
     return sorted(found)
 
 
-def latest_version(spark: SparkSession, root: str) -> tuple[str, str] | None:
-    """The newest complete version under ``root``, or None."""
-    versions = complete_versions(spark, root)
-    return versions[-1] if versions else None
+def complete_versions(spark: SparkSession, root: str) -> list[Version]:
+    """Every complete version under ``root``, in order of writing."""
+    return [version for version, done in _versions(spark, root) if done]
 
 
-def write_version(df: DataFrame, root: str, label: str) -> str:
-    """Write ``df`` as a new version labelled ``label`` (labels sort oldest first)."""
-    path = f"{root.rstrip('/')}/v={label}--{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+def write_version(df: DataFrame, root: str, label: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as the newest version under ``root``; returns its folder."""
+    earlier = _versions(df.sparkSession, root)
+    number = earlier[-1][0].number + 1 if earlier else 0
+    path = f"{root.rstrip('/')}/v={number:08d}.{label}--{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     return path

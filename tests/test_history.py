@@ -50,6 +50,49 @@ def test_backfill_resumes_without_repeating(spark, odd):
     assert sorted(spark_rows(resumed), key=str) == sorted(spark_rows(whole), key=str)
 
 
+def _log(spark, rows):
+    return spark.createDataFrame(
+        [(s, "a", "Normal", "blood", st, ts, ld) for s, st, ts, ld in rows],
+        "sample_id string, analysis_id string, disease string, sample_type string, status string, "
+        "updated_at timestamp_ntz, loaded_at timestamp_ntz",
+    )
+
+
+def test_rows_loaded_later_on_the_last_day_are_seen_on_resume(spark):
+    # made-up log: A turns ready in a second load of the last day
+    early, late = datetime.datetime(2024, 1, 3, 8), datetime.datetime(2024, 1, 3, 20)
+    first = [("A", "analysis", _ts(1), _ts(1)), ("B", "ready", _ts(2), early)]
+    more = first + [("A", "ready", _ts(3), late)]
+    root = new_run_dir(spark, "t_daily")
+    sh.backfill_by_load_day(spark, _log(spark, first), root)
+    got = sh.backfill_by_load_day(spark, _log(spark, more), root)
+    assert sorted((r.sample_id, r.status, r.valid_to is None) for r in got.collect()) == [
+        ("A", "analysis", False), ("A", "ready", True), ("B", "ready", True)]
+
+
+def test_a_label_used_again_on_a_grown_log(spark, odd):
+    log = read_table(spark, odd, "sample_log")
+    part = log.where(F.col("loaded_at") < "2024-05-01")
+    for _ in range(3):
+        root = new_run_dir(spark, "t_hist")
+        sh.scheduled_history(spark, log, root, sh.SCHEDULED_CUTOFFS[:1])
+        sh.refresh_sample_mart(spark, part, root, "nightly")
+        assert_same_rows(sh.refresh_sample_mart(spark, log, root, "nightly"), odd, sh.SNAPSHOT_INCREMENTAL_SQL)
+
+
+def test_integrity_names_every_problem(spark):
+    # made-up broken histories, one problem or pair of problems per sample
+    rows = [("open2", "1", 1, None), ("open2", "2", 5, None), ("over", "3", 1, 4), ("over", "4", 3, None),
+            ("empty", "5", 1, 9), ("empty", "6", 2, 2), ("twice", "7", 1, 2), ("twice", "7", 2, None), ("good", "8", 1, 2)]
+    history = spark.createDataFrame(
+        [(s, i, _ts(a), _ts(b) if b else None) for s, i, a, b in rows],
+        "sample_id string, scd_id string, valid_from timestamp_ntz, valid_to timestamp_ntz",
+    )
+    assert sorted(map(tuple, sh.history_integrity(history).collect())) == [
+        ("empty", "empty_interval"), ("open2", "overlap"), ("open2", "several_open"), ("over", "overlap"),
+        ("twice", "repeated_scd_id")]
+
+
 def _ts(day):
     return datetime.datetime(2024, 1, day)
 
@@ -92,6 +135,6 @@ def test_runs_store_only_what_they_touch(spark, odd):
     assert stored.where("state = 'closed'").count() == hist.where("valid_to IS NOT NULL").count()
     again = sh.apply_snapshot_run(spark, root, sh.current_rows(log, None), "run-00003")
     assert sorted(spark_rows(again), key=str) == sorted(spark_rows(hist), key=str)
-    newest = spark.read.option("basePath", root).parquet(root).where(F.col("v").startswith("run-00003"))
+    newest = spark.read.option("basePath", root).parquet(root).where(F.col("v").contains("run-00003"))
     assert newest.where("state = 'closed'").count() == 0
     assert newest.where("state = 'open'").count() == hist.where("valid_to IS NULL").count()

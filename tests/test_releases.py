@@ -55,7 +55,13 @@ def test_header_mapping_quotes_and_nulls(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
 
 
-@pytest.mark.parametrize("bad", ["HGNC:9\tX\n", "HGNC:9\tX\ty\tz\tApproved\t\t\textra\n"])
+def test_a_line_of_empty_fields_is_a_row(spark):
+    folder = _land(spark, {"a.tsv": FILE_A + "\t" * 6 + "\n"})
+    got = read_headed_tsv(spark, landed_paths(spark, folder), ["hgnc_id", "location"]).collect()
+    assert len(got) == 3 and (None, None) in [tuple(r) for r in got]
+
+
+@pytest.mark.parametrize("bad", ["\n", " \n", "HGNC:9\tX\n", "HGNC:9\tX\ty\tz\tApproved\t\t\textra\n"])
 def test_wrong_field_count_fails(spark, bad):
     folder = _land(spark, {"a.tsv": FILE_A + bad})
     with pytest.raises(Exception):
