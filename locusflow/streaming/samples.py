@@ -6,12 +6,11 @@ after a stop it resumes where it left off without losing or double-applying rows
 
 * ``start_current_state`` keeps the latest row of every sample (the rules of
   ``latest_samples``) in a streaming aggregation. Each micro-batch emits only the
-  samples whose latest row changed; they are upserted into a bucketed keyed table, and
-  the per-bucket sample counts by status are recomputed for the touched buckets.
+  samples whose latest row changed and adds them to a keyed table.
 * ``start_log_validation`` tags every row with its quarantine reasons and appends it
   to a clean or a quarantine lane of an exactly-once file sink.
-* ``start_history`` applies one type-2 snapshot run per micro-batch to a bucketed
-  history table.
+* ``start_history`` applies one type-2 snapshot run per micro-batch to the stored
+  history.
 
 The aggregation is partial per task before its state shuffle, so a sample holding a
 large share of a batch costs one row per task. Large state should use the RocksDB
@@ -23,22 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from locusflow.functions.ordering import latest_first_key
-from locusflow.operators.history import VERSION_COLUMNS, run_changes
-from locusflow.plans.samples import LOG_COLUMNS, SAMPLE_COLUMNS, validate_log
-from locusflow.streaming.buckets import (
-    BUCKET,
-    bucket_of,
-    child_names,
-    overwrite_buckets,
-    path_exists,
-    read_buckets,
-    rewrite_buckets,
-    touch_marker,
-    upsert_latest,
-)
+from locusflow.operators.history import run_changes
+from locusflow.plans.samples import LOG_COLUMNS, SAMPLE_COLUMNS, latest_samples, validate_log
+from locusflow.sources.versions import complete_versions
+from locusflow.streaming.batches import add_batch, batch_label, read_folders, read_newest
 
 LOG_SCHEMA = (
     "sample_id string, analysis_id string, disease string, sample_type string, status string, "
@@ -48,8 +38,8 @@ HISTORY_SCHEMA = StructType(
     [StructField(c, StringType()) for c in SAMPLE_COLUMNS[:5]]
     + [StructField("updated_at", TimestampNTZType()), StructField("scd_id", StringType())]
     + [StructField(c, TimestampNTZType()) for c in ("scd_updated_at", "valid_from", "valid_to")]
-    + [StructField("bucket", IntegerType())]
 )
+STATE_SCHEMA = StructType([f for f in HISTORY_SCHEMA.fields if f.name in SAMPLE_COLUMNS])
 _TIES = ["analysis_id", "disease", "sample_type", "status"]
 
 
@@ -78,27 +68,17 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, mode: str = "upd
 
 
 def start_current_state(
-    spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str, buckets: int = 64,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
+    spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``<out_root>/state`` (one row per sample) and ``<out_root>/status_counts``
-    (samples per status and bucket) up to date with the landing log."""
-    state_path, counts_path = f"{out_root}/state", f"{out_root}/status_counts"
+    """Keep ``<out_root>/state``, the latest row of every sample, up to date with the log.
+
+    A batch replayed after a failure adds rows that the table already holds, which
+    changes nothing.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch is used by several actions; keep it instead of re-running the batch.
-        changes = batch.withColumn(BUCKET, bucket_of(F.col("sample_id"), buckets)).persist()
-        try:
-            merged = rewrite_buckets(
-                spark, state_path, changes, changes.schema, lambda s, c: upsert_latest(s, c, "sample_id")
-            )
-            # Counts of the touched buckets are recomputed from their merged rows; a status
-            # that a bucket's samples have all left loses its row with the rewrite.
-            counts = merged.groupBy(BUCKET, "status").agg(F.count(F.lit(1)).alias("samples"))
-            writer = counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(BUCKET).parquet(counts_path)
-        finally:
-            changes.unpersist()
+        add_batch(batch.select(*SAMPLE_COLUMNS), f"{out_root}/state", batch_id, latest_samples)
 
     stream = latest_changes(log_stream(spark, landing_dir, max_files_per_trigger))
     return _start(stream, checkpoint, available_now).foreachBatch(apply).start()
@@ -106,15 +86,12 @@ def start_current_state(
 
 def read_current_state(spark: SparkSession, out_root: str) -> DataFrame:
     """The stream-maintained current state, one row per sample (none before the first batch)."""
-    schema = StructType([f for f in HISTORY_SCHEMA.fields if f.name in SAMPLE_COLUMNS])
-    return read_buckets(spark, f"{out_root}/state", None, schema).select(*SAMPLE_COLUMNS)
+    return read_newest(spark, f"{out_root}/state", STATE_SCHEMA, latest_samples)
 
 
 def read_status_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Samples per current status from the stream-maintained per-bucket counts."""
-    schema = StructType([StructField("status", StringType()), StructField("samples", LongType())])
-    counts = read_buckets(spark, f"{out_root}/status_counts", None, schema)
-    return counts.groupBy("status").agg(F.sum("samples").cast("bigint").alias("samples"))
+    """Samples per status of the stream-maintained current state."""
+    return read_current_state(spark, out_root).groupBy("status").agg(F.count(F.lit(1)).alias("samples"))
 
 
 def start_log_validation(
@@ -137,66 +114,52 @@ def read_validated(spark: SparkSession, out_root: str, lane: str | None = None)
     return rows.select(*LOG_COLUMNS, "reasons")
 
 
+def _newest_open(versions: DataFrame) -> DataFrame:
+    """The open version of each sample: a later batch's replaces that of an earlier one."""
+    opened = versions.where(F.col("valid_to").isNull()).groupBy("sample_id")
+    return opened.agg(F.max_by(F.struct(*HISTORY_SCHEMA.names), "valid_from").alias("v")).select("v.*")
+
+
 def start_history(
-    spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str, buckets: int = 64,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
+    spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Apply one snapshot run per micro-batch to the history under ``<out_root>/history``.
 
     The batch's current rows are the samples whose latest row changed (with a sample id
-    and an event time); unchanged samples would change nothing, as in a full run. Open
-    versions live in a bucketed table and only the touched buckets' open versions meet
-    the batch; versions the batch closes are appended under the batch's own folder, so
-    closed history is never read or rewritten again.
-
-    A batch first stores what it computed (``_staged``), then applies it (closed rows,
-    open buckets) and marks itself applied. A batch replayed after a failure re-applies
-    its stored result instead of recomputing it from half-updated open versions.
+    and an event time); unchanged samples would change nothing, as in a full run. Only
+    these samples' open versions meet the batch, and the batch adds the versions it opened
+    or closed. A batch replayed after it was stored adds nothing; so the output and the
+    checkpoint belong together.
     """
     history = f"{out_root}/history"
-    open_path, closed_path = f"{history}/open", f"{history}/closed"
-    cols = [*SAMPLE_COLUMNS, *VERSION_COLUMNS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_label(batch_id) in [v.label for v in complete_versions(spark, history)]:
+            # The batch still has to run, so that its state stores commit.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         usable = batch.where(F.col("sample_id").isNotNull() & F.col("updated_at").isNotNull())
-        # The batch always runs, replayed or not, so its state stores commit.
         current = usable.select(*SAMPLE_COLUMNS).persist()
         try:
-            touched = sorted(r[0] for r in current.select(bucket_of(F.col("sample_id"), buckets)).distinct().collect())
-            if path_exists(spark, f"{history}/_applied/batch={batch_id}"):
-                return
-            staged = f"{history}/_staged/batch={batch_id}"
-            if touched and not path_exists(spark, f"{staged}/_SUCCESS"):
-                opened = read_buckets(spark, open_path, touched, HISTORY_SCHEMA).select(*cols)
-                changes = run_changes(opened, current, "sample_id", "updated_at")
-                state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
-                changes.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(staged)
+            opened = read_newest(spark, history, HISTORY_SCHEMA, _newest_open)
+            touched = opened.join(current.select("sample_id"), "sample_id", "left_semi")
+            changes = run_changes(touched, current, "sample_id", "updated_at")
+            add_batch(changes.select(*HISTORY_SCHEMA.names), history, batch_id, _newest_open)
         finally:
             current.unpersist()
-        if touched:
-            done = spark.read.option("basePath", staged).parquet(staged)
-            closed = done.where(F.col("state") == "closed").select(*cols)
-            closed.write.mode("overwrite").parquet(f"{closed_path}/batch={batch_id}")
-            opened = done.where(F.col("state") == "open").select(*cols)
-            overwrite_buckets(opened.withColumn(BUCKET, bucket_of(F.col("sample_id"), buckets)), open_path)
-        touch_marker(spark, f"{history}/_applied/batch={batch_id}")
 
     stream = latest_changes(log_stream(spark, landing_dir, max_files_per_trigger))
     return _start(stream, checkpoint, available_now).foreachBatch(apply).start()
 
 
 def read_stream_history(spark: SparkSession, out_root: str) -> DataFrame:
-    """The stream-maintained type-2 history: open versions plus the closed versions of
-    every applied batch."""
+    """The stream-maintained type-2 history: the open version of every sample and the
+    versions that the batches closed."""
     history = f"{out_root}/history"
-    cols = [*SAMPLE_COLUMNS, *VERSION_COLUMNS]
-    applied = [name.split("=", 1)[1] for name in child_names(spark, f"{history}/_applied")]
-    out = read_buckets(spark, f"{history}/open", None, HISTORY_SCHEMA).select(*cols)
-    if path_exists(spark, f"{history}/closed") and applied:
-        schema = StructType([f for f in HISTORY_SCHEMA.fields if f.name != BUCKET] + [StructField("batch", LongType())])
-        closed = spark.read.schema(schema).option("basePath", f"{history}/closed").parquet(f"{history}/closed")
-        out = out.unionByName(closed.where(F.col("batch").cast("string").isin(applied)).select(*cols))
-    return out
+    batches = read_folders(spark, [v.path for v in complete_versions(spark, history)], HISTORY_SCHEMA)
+    closed = batches.where(F.col("valid_to").isNotNull())
+    return closed.unionByName(read_newest(spark, history, HISTORY_SCHEMA, _newest_open))
 
 
 __all__ = [

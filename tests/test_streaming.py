@@ -9,7 +9,9 @@ from locusflow.plans import sample_history as sh
 from locusflow.plans.samples import latest_samples, validate_log
 from locusflow.session import new_run_dir
 from locusflow.sources.tables import read_table
+from locusflow.sources.versions import complete_versions
 from locusflow.streaming import samples as streams
+from locusflow.streaming.batches import add_batch, read_newest
 from tests.compare import spark_rows
 
 CUTS = [datetime.datetime(2024, 3, 1), datetime.datetime(2024, 5, 1), None]
@@ -51,14 +53,14 @@ def odd_log(spark, odd):
 
 
 def test_current_state_and_counts(spark, odd_log):
-    out = _run(spark, odd_log, streams.start_current_state, new_run_dir(spark, "t_stream"), buckets=8)
+    out = _run(spark, odd_log, streams.start_current_state, new_run_dir(spark, "t_stream"))
     want = latest_samples(odd_log)
     _same(streams.read_current_state(spark, out), want)
     _same(streams.read_status_counts(spark, out), want.groupBy("status").agg(F.count(F.lit(1)).alias("samples")))
 
 
 def test_small_batches_give_the_same_state(spark, odd_log):
-    out = _run(spark, odd_log, streams.start_current_state, new_run_dir(spark, "t_stream"), buckets=3,
+    out = _run(spark, odd_log, streams.start_current_state, new_run_dir(spark, "t_stream"),
                max_files_per_trigger=1)
     _same(streams.read_current_state(spark, out), latest_samples(odd_log))
 
@@ -70,49 +72,55 @@ def test_validation_lanes(spark, odd_log):
 
 
 def test_history_matches_scheduled_runs(spark, odd_log):
-    out = _run(spark, odd_log, streams.start_history, new_run_dir(spark, "t_stream"), buckets=4)
+    out = _run(spark, odd_log, streams.start_history, new_run_dir(spark, "t_stream"))
     want = sh.scheduled_history(spark, odd_log, new_run_dir(spark, "t_hist"), CUTS)
     _same(streams.read_stream_history(spark, out), want)
     assert sh.history_integrity(streams.read_stream_history(spark, out)).count() == 0
 
 
-def _uncommit_last_batch(local, marker_folder=None):
-    """Remove the last batch's commit (and marker), as after a crash before the commit."""
-    last = max(int(n) for n in os.listdir(f"{local}/ck/commits") if n.isdigit())
-    targets = [(f"{local}/ck/commits", str(last))]
-    if marker_folder:
-        targets.append((f"{local}/{marker_folder}", f"batch={last}"))
-    for folder, name in targets:
-        for f in (name, f".{name}.crc"):
-            if os.path.exists(f"{folder}/{f}"):
-                os.remove(f"{folder}/{f}")
-    return last
-
-
-def test_replayed_history_batch_changes_nothing(spark, odd_log):
-    root = new_run_dir(spark, "t_stream")
-    out = _run(spark, odd_log, streams.start_history, root, buckets=4)
-    before = sorted(spark_rows(streams.read_stream_history(spark, out)), key=str)
+def _crash_in_last_batch(root, table, stored):
+    """Take back the last batch's commit, as after a crash before it; unless ``stored``,
+    its folder is incomplete as well."""
     local = root[len("file:"):] if root.startswith("file:") else root
-    last = _uncommit_last_batch(local, "out/history/_applied")
-    q = streams.start_history(spark, f"{root}/landing", out, f"{root}/ck", buckets=4)
-    q.awaitTermination()
-    assert q.exception() is None
-    assert os.path.exists(f"{local}/out/history/_applied/batch={last}")
-    assert sorted(spark_rows(streams.read_stream_history(spark, out)), key=str) == before
-
-
-def test_replayed_state_batch_changes_nothing(spark, odd_log):
+    last = max(int(n) for n in os.listdir(f"{local}/ck/commits") if n.isdigit())
+    gone = [f"{local}/ck/commits/{last}", f"{local}/ck/commits/.{last}.crc"]
+    if not stored:
+        folder = next(n for n in os.listdir(f"{local}/{table}") if f".batch-{last}--" in n)
+        gone.append(f"{local}/{table}/{folder}/_SUCCESS")
+    for f in gone:
+        if os.path.exists(f):
+            os.remove(f)
+
+
+@pytest.mark.parametrize("stored", [True, False])
+@pytest.mark.parametrize(
+    "start, read, table",
+    [(streams.start_history, streams.read_stream_history, "out/history"),
+     (streams.start_current_state, streams.read_current_state, "out/state")],
+)
+def test_a_crash_loses_and_repeats_nothing(spark, odd_log, start, read, table, stored):
     root = new_run_dir(spark, "t_stream")
-    out = _run(spark, odd_log, streams.start_current_state, root, buckets=4)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    _uncommit_last_batch(local)
-    q = streams.start_current_state(spark, f"{root}/landing", out, f"{root}/ck", buckets=4)
+    out = _run(spark, odd_log, start, root)
+    before = sorted(spark_rows(read(spark, out)), key=str)
+    _crash_in_last_batch(root, table, stored)
+    q = start(spark, f"{root}/landing", out, f"{root}/ck")
     q.awaitTermination()
     assert q.exception() is None
-    _same(streams.read_current_state(spark, out), latest_samples(odd_log))
-    want = latest_samples(odd_log).groupBy("status").agg(F.count(F.lit(1)).alias("samples"))
-    _same(streams.read_status_counts(spark, out), want)
+    assert sorted(spark_rows(read(spark, out)), key=str) == before
+
+
+def test_batches_store_their_own_rows_and_are_compacted(spark):
+    root = new_run_dir(spark, "t_batches")
+    newest = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    frame = lambda rows: spark.createDataFrame(rows, "k string, v int")
+    add_batch(frame([(f"k{i}", 0) for i in range(50)]), root, 0, newest, compact_every=3)
+    for batch in range(1, 6):
+        add_batch(frame([("k7", batch), (None, batch)]), root, batch, newest, compact_every=3)
+    sizes = [spark.read.parquet(v.path).count() for v in complete_versions(spark, root)]
+    assert sizes == [50, 2, 2, 2, 2, 2]
+    assert [v.label for v in complete_versions(spark, f"{root}/_compacted")] == ["2", "5"]
+    got = {r.k: r.v for r in read_newest(spark, root, frame([]).schema, newest).collect()}
+    assert got == {f"k{i}": 0 for i in range(50)} | {"k7": 5, None: 5}
 
 
 def test_reads_before_the_first_batch_are_empty(spark):
