@@ -95,6 +95,15 @@ SELECT from_status, to_status, count(*) AS transitions FROM (
 WHERE from_end > 1
 GROUP BY from_status, to_status
 """
+MISSED_SAMPLE_STATES_SQL = f"""
+WITH h AS ({SNAPSHOT_BY_LOAD_DAY_SQL}),
+s AS (SELECT DISTINCT sample_id, updated_at, status FROM sample_log WHERE sample_id IS NOT NULL AND updated_at IS NOT NULL)
+SELECT s.*, h.status AS recorded_status
+FROM s LEFT JOIN h ON h.sample_id = s.sample_id AND h.valid_from <= s.updated_at
+                  AND (h.valid_to IS NULL OR s.updated_at < h.valid_to)
+WHERE NOT EXISTS (SELECT 1 FROM h r WHERE r.sample_id = s.sample_id AND r.valid_from = s.updated_at
+                                      AND r.status IS NOT DISTINCT FROM s.status)
+"""
 HISTORY_INTEGRITY_SQL = f"""
 WITH h AS ({SNAPSHOT_INCREMENTAL_SQL})
 SELECT sample_id, 'several_open' AS problem FROM h WHERE valid_to IS NULL GROUP BY sample_id HAVING count(*) > 1
@@ -285,6 +294,27 @@ def status_transitions(history: DataFrame) -> DataFrame:
     return pairs.where("_n").groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def missed_states(log: DataFrame, history: DataFrame) -> DataFrame:
+    """Logged states that no version records, with the status recorded at their time.
+
+    States meet versions by sample and day: a day's versions are those that begin on it and
+    the last one before it. No task gets all rows of a sample that holds much of the log.
+    """
+    states = log.where(F.col("sample_id").isNotNull() & F.col("updated_at").isNotNull())
+    states = states.select("sample_id", F.to_date("updated_at").alias("day"), "updated_at", "status")
+    version = F.struct("valid_from", "valid_to", "status")
+    begun = history.select("sample_id", F.to_date("valid_from").alias("day"), version.alias("v"))
+    days = states.select("sample_id", "day").distinct().withColumn("v", F.lit(None).cast(begun.schema["v"].dataType))
+    per_day = begun.unionByName(days).groupBy("sample_id", "day").agg(F.collect_list("v").alias("begun"), F.max("v").alias("last"))
+    earlier = Window.partitionBy("sample_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select("sample_id", "day", F.array_append("begun", F.last("last", True).over(earlier)).alias("versions"))
+    at = F.col("updated_at")
+    holding = lambda v: (v["valid_from"] <= at) & (v["valid_to"].isNull() | (at < v["valid_to"]))
+    recorded = F.exists("versions", lambda v: v.isNotNull() & (v["valid_from"] == at) & v["status"].eqNullSafe(F.col("status")))
+    missed = states.distinct().join(per_day, ["sample_id", "day"]).where(~F.coalesce(recorded, F.lit(False)))
+    return missed.select("sample_id", "updated_at", "status", F.get(F.filter("versions", holding), F.lit(0))["status"].alias("recorded_status"))
+
+
 def sample_checks(current: DataFrame) -> DataFrame:
     """The ten current-state rules as ``(check_name, failures)``."""
     model = "source_mrt_samples"
@@ -352,6 +382,11 @@ def run_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_transitions(_by_load_day(spark, data_dir))
 
 
+def run_missed_sample_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged states that the daily history never recorded."""
+    return missed_states(read_table(spark, data_dir, "sample_log"), _by_load_day(spark, data_dir))
+
+
 def refresh_sample_mart(spark: SparkSession, log: DataFrame, root: str, label: str) -> DataFrame:
     """The scheduled sample job over the whole log.
 

@@ -38,6 +38,7 @@ def test_daily_backfill_matches_reference_sql(spark, request, which):
     assert_same_rows(hist, d, sh.SNAPSHOT_BY_LOAD_DAY_SQL)
     assert_same_rows(sh.status_dwell_times(hist), d, sh.STATUS_DWELL_TIMES_SQL)
     assert_same_rows(sh.status_transitions(hist), d, sh.STATUS_TRANSITIONS_SQL)
+    assert_same_rows(sh.missed_states(log, hist), d, sh.MISSED_SAMPLE_STATES_SQL)
 
 
 def test_backfill_resumes_without_repeating(spark, odd):
