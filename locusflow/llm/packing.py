@@ -126,7 +126,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str, end_id: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = subwords(tokenizer_dir)
         for batch in batches:
-            for first, texts in blocks(batch["text"].to_pylist()):
+            for first, texts in blocks(batch["text"].to_pylist(), 2 << 20):
                 ids, begin = encoder.encode(texts)
                 # Each text's ids with the end mark behind them.
                 ids = np.insert(ids, begin[1:], end_id).astype("<u4")
