@@ -174,11 +174,14 @@ def build_gene_models(spark: SparkSession, raw_table: str, root: str) -> DataFra
     return spark.createDataFrame(rows, "model string, materialized string, row_count bigint")
 
 
-def gene_checks(spark: SparkSession) -> DataFrame:
-    """The seven gene checks over the stored models, as ``(check_name, failures)``."""
-    staged = spark.table("stg_hgnc")
-    proteins = spark.table("int_parsed_uniprot")
-    symbols = spark.table("int_parsed_gene_names")
+def gene_checks(spark: SparkSession, schema: str = "") -> DataFrame:
+    """The seven gene checks over the stored models, as ``(check_name, failures)``.
+
+    ``schema`` holds the models, as ``name.``; by default they are those of the session.
+    """
+    staged = spark.table(f"{schema}stg_hgnc")
+    proteins = spark.table(f"{schema}int_parsed_uniprot")
+    symbols = spark.table(f"{schema}int_parsed_gene_names")
     not_null = check_gene_not_null(staged, proteins, symbols).select(
         F.concat_ws("_", F.lit("not_null"), "model", "column_name").alias("check_name"),
         F.col("null_rows").alias("failures"),

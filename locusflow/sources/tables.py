@@ -38,13 +38,17 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: list[str] |
     The rows go to a new folder under ``root``; the catalog entry is created or moved
     to it only after the write has committed. Returns a read of the stored table.
     """
-    spark = df.sparkSession
+    return point_table(df.sparkSession, name, write_rows(df, name, root, partition_by), df.schema, partition_by)
+
+
+def write_rows(df: DataFrame, name: str, root: str, partition_by: list[str] | None = None) -> str:
+    """Write the next contents of table ``name`` to a new folder under ``root``; return it."""
     location = f"{root.rstrip('/')}/{name.replace('.', '/')}/v-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    return _point_table(spark, name, location, df.schema, partition_by)
+    return location
 
 
 def replace_split_tables(df: DataFrame, part: Column, tables: dict[str, str], root: str) -> list[DataFrame]:
@@ -55,10 +59,10 @@ def replace_split_tables(df: DataFrame, part: Column, tables: dict[str, str], ro
     spark = df.sparkSession
     location = f"{root.rstrip('/')}/{'-'.join(tables.values())}/v-{uuid.uuid4().hex}"
     df.withColumn("_part", part).write.mode("errorifexists").partitionBy("_part").parquet(location)
-    return [_point_table(spark, name, f"{location}/_part={value}", df.schema) for value, name in tables.items()]
+    return [point_table(spark, name, f"{location}/_part={value}", df.schema) for value, name in tables.items()]
 
 
-def _point_table(
+def point_table(
     spark: SparkSession, name: str, location: str, schema: StructType, partition_by: list[str] | None = None
 ) -> DataFrame:
     """Make the catalog entry ``name`` show the files at ``location``."""
