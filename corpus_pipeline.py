@@ -32,8 +32,8 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group whose shingle sets share 80 % of their union or more."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

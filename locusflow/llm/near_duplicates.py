@@ -1,10 +1,12 @@
 """Near-duplicate documents by a Hamming join of MinHash signatures.
 
 A document is its set of five-word shingles. Its signature holds the smallest value of each
-of 16 hash functions, 32 bits apiece; two documents differ in about the share of values by
+of 16 hash functions or more, 32 bits apiece; two documents differ in about the share of values by
 which their sets differ. The signature is split into five chunks. If two signatures differ
 in at most nine values, some chunk differs in at most one (pigeonhole), so every chunk is
 indexed once with each of its values left out, and all pairs within nine meet under a key.
+That misses 1 in 50,000 pairs that share 85 % of their union. For pairs from 80 % up, signatures
+of 20 values may differ in twelve: six chunks of three are indexed so, and one of two as a whole.
 
 Pairs are never passed on one by one. Each task returns only the links that join documents
 it hasn't joined yet. The clusters these form hold every possible link; within each, full
@@ -26,7 +28,8 @@ from locusflow.llm.words import blocks, joined, mixed, span_hashes, word_spans
 from locusflow.operators.components import linked_components
 
 SHINGLE = 5
-VALUES, CHUNKS, MOST_DIFFERENT = 16, (4, 3, 3, 3, 3), 9
+# By the least percentage: sizes of the chunks with a value left out, and of one used whole.
+CHUNKS = {85: ((4, 3, 3, 3, 3), 0), 80: ((3, 3, 3, 3, 3, 3), 2)}
 _U = np.uint64
 _ODD = np.random.default_rng(3).integers(1, 2**63, 512, dtype=np.uint64) | _U(1)
 
@@ -64,11 +67,16 @@ def signatures(sets: list[np.ndarray], values: int, bits: int) -> np.ndarray:
     return out
 
 
-def chunk_keys(signature: np.ndarray) -> np.ndarray:
-    """For each chunk and each value left out of it, a hash of the chunk's other values."""
+def chunk_keys(signature: np.ndarray, chunks: tuple[int, ...], whole: int) -> np.ndarray:
+    """For each chunk and each value left out of it, a hash of the chunk's other values.
+
+    The last ``whole`` values, if any, are one more chunk, hashed with none left out.
+    """
     keys, at = [], 0
-    for size in CHUNKS:
-        for gone in range(at, at + size):
+    for size in (*chunks, *([whole] if whole else [])):
+        end = at + size
+        # Past the chunk's end stands no value, so none is left out.
+        for gone in [end] if end > sum(chunks) else range(at, end):
             key = np.full(len(signature), gone + 1, np.uint64)
             for i in range(at, at + size):
                 if i != gone:
@@ -78,27 +86,33 @@ def chunk_keys(signature: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, texts in blocks(batch["text"].to_pylist(), 4 << 20):
-            sets = shingle_sets(texts)
-            n = np.array([len(s) for s in sets])
-            full = np.flatnonzero(n)
-            signature = np.zeros((len(sets), VALUES), np.uint32)
-            if len(full):
-                signature[full] = signatures([sets[i] for i in full], VALUES, 32)
-            sums = [np.array([int(f(s).sum()) for s in sets], np.uint64).view(np.int64) for f in (lambda s: s, mixed)]
-            keys = chunk_keys(signature).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc"].slice(first, len(texts)),
-                    pa.array(n, pa.int64()),
-                    *map(pa.array, sums),
-                    pa.array([row.tobytes() for row in signature], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32()), pa.array(keys.ravel())),
-                ],
-                ["doc", "n", "sum1", "sum2", "signature", "keys"],
-            )
+def _sketch(chunks: tuple[int, ...], whole: int) -> Callable:
+    """Signatures and keys of the texts of a task."""
+    values = sum(chunks) + whole
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in blocks(batch["text"].to_pylist(), 4 << 20):
+                sets = shingle_sets(texts)
+                n = np.array([len(s) for s in sets])
+                full = np.flatnonzero(n)
+                signature = np.zeros((len(sets), values), np.uint32)
+                if len(full):
+                    signature[full] = signatures([sets[i] for i in full], values, 32)
+                sums = [np.array([int(f(s).sum()) for s in sets], np.uint64).view(np.int64) for f in (lambda s: s, mixed)]
+                keys = chunk_keys(signature, chunks, whole).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["doc"].slice(first, len(texts)),
+                        pa.array(n, pa.int64()),
+                        *map(pa.array, sums),
+                        pa.array([row.tobytes() for row in signature], pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32()), pa.array(keys.ravel())),
+                    ],
+                    ["doc", "n", "sum1", "sum2", "signature", "keys"],
+                )
+
+    return sketch
 
 
 class _Forest:
@@ -132,12 +146,17 @@ def _within(signature: np.ndarray, most: int, strip: int = 256) -> Iterator[tupl
         yield a[later] + at, b[later] + at
 
 
-def _alike_signatures(docs: np.ndarray, data: list[bytes], forest: _Forest) -> Iterator[tuple[int, int]]:
-    signature = np.frombuffer(b"".join(data), np.uint32).reshape(len(docs), VALUES)
-    for a, b in _within(signature, MOST_DIFFERENT):
-        for x, y in zip(docs[a].tolist(), docs[b].tolist()):
-            if forest.join(x, y):
-                yield x, y
+def _alike_signatures(most: int) -> Callable:
+    """Links between documents whose signatures differ in at most ``most`` values."""
+
+    def links(docs: np.ndarray, data: list[bytes], forest: _Forest) -> Iterator[tuple[int, int]]:
+        signature = np.frombuffer(b"".join(data), np.uint32).reshape(len(docs), -1)
+        for a, b in _within(signature, most):
+            for x, y in zip(docs[a].tolist(), docs[b].tolist()):
+                if forest.join(x, y):
+                    yield x, y
+
+    return links
 
 
 def _alike_sets(percent: int) -> Callable:
@@ -214,15 +233,19 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``(doc, n, component_id)`` for every row of ``docs``.
 
-    Documents whose sets share at least ``percent`` (85 or more) of their union are linked,
+    Documents whose sets share at least ``percent`` (80 or more) of their union are linked,
     and ``component_id`` is the smallest id reachable through links. ``n`` is the size of the
     set. Words are compared with A-Z in lower case. A null text or one without words has an
     empty set and stands alone, as does a row without an id; rows that repeat an id are one
     document. Ids are whole numbers.
     """
+    if percent < min(CHUNKS):
+        raise ValueError(f"percent must be {min(CHUNKS)} or more, not {percent}")
+    chunks, whole = CHUNKS[max(p for p in CHUNKS if p <= percent)]
+    most = 2 * len(chunks) - 1 + (whole > 0)
     rows = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc"), F.col(f"`{text_col}`").alias("text"))
     schema = "doc bigint, n bigint, sum1 bigint, sum2 bigint, signature binary, keys array<bigint>"
-    sketches = stored(rows.mapInArrow(_sketch, schema), "near-duplicates")
+    sketches = stored(rows.mapInArrow(_sketch(chunks, whole), schema), "near-duplicates")
     same_set = ["n", "sum1", "sum2"]
     linkable = sketches.where((F.col("n") > 0) & F.col("doc").isNotNull())
     first = stored(
@@ -233,7 +256,7 @@ def near_duplicate_groups(
     shared = first.select(F.explode("keys").alias("group")).groupBy("group").count().where("count > 1")
     shared = shared.select("group", F.ceil(F.col("count") / tile_rows).alias("splits"))
     buckets = first.select(F.col("first").alias("doc"), "data", F.explode("keys").alias("group")).join(shared, "group")
-    maybe = linked_components(_group_links(_tiled(buckets), _alike_signatures), "a", "b")
+    maybe = linked_components(_group_links(_tiled(buckets), _alike_signatures(most)), "a", "b")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

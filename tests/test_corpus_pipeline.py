@@ -1,0 +1,17 @@
+"""Stages of the corpus pipeline on small rows."""
+
+import random
+
+import corpus_pipeline
+
+
+def test_near_copies_from_80_percent_up_are_removed(spark):
+    rng, rows = random.Random(1), []
+    for family in range(40):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(104)]
+        # 100 shingles, of which two edits change 10: 90 of 110 are shared, 81.8 %.
+        edited = ["edit" if i in (30, 60) else w for i, w in enumerate(text)]
+        rows += [(2 * family, " ".join(text)), (2 * family + 1, " ".join(edited))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 80, 2))
