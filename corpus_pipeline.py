@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from locusflow.llm.language_id import identify_languages, train_language_codes
 from locusflow.llm.line_dedup import drop_repeated_lines
@@ -20,8 +21,14 @@ from locusflow.llm.tables import stored, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents written in one of the labelled languages."""
-    found = identify_languages(docs.withColumnRenamed("lang", "given"), train_language_codes(docs))
+    """Keep documents written in one of the labelled languages.
+
+    If no document with a text is labelled, all that hold a letter are kept.
+    """
+    model = train_language_codes(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs.withColumnRenamed("lang", "given"), model)
     kept = found.where("NOT ambiguous").drop("lang_pred", "score", "ambiguous").withColumnRenamed("given", "lang")
     return kept.select(*docs.columns)
 

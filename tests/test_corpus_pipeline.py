@@ -15,3 +15,10 @@ def test_near_copies_from_80_percent_up_are_removed(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = corpus_pipeline.one_of_each(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 80, 2))
+
+
+def test_without_labels_all_texts_with_letters_stay(spark):
+    rows = [(1, "a clean text", None), (2, None, "en"), (3, "12 !?", None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
