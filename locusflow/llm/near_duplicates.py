@@ -277,11 +277,26 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that with the smallest id."""
-    groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **settings)
-    gone = groups.where(F.col("doc") != F.col("component_id")).select(F.col("doc").alias("gone")).distinct()
+    """``docs`` with one row of each group of near duplicates: that with the smallest id.
+
+    Rows that share an id but not the text are told apart. Rows without an id or words stay.
+    """
     rows = keyed(docs, id_col, text_col)
-    return rows.join(gone, F.col("doc") == F.col("gone"), "left_anti").select(*restored(docs, text_col))
+    rows = rows.withColumn("row", F.when(F.col("doc").isNotNull(), F.xxhash64("doc", "text")))
+    groups = near_duplicate_groups(rows, id_col="row", text_col="text", **settings).where("n > 0 AND doc IS NOT NULL")
+    groups = groups.groupBy(F.col("doc").alias("row")).agg(F.min("component_id").alias("group"), F.count("*").alias("copies"))
+    groups = stored(groups, "near-duplicates")
+    shared = groups.groupBy("group").agg(F.sum("copies").alias("size")).where("size > 1").select("group")
+    several = groups.join(shared, "group")
+    members = several.join(rows.select("row", "doc").distinct(), "row")
+    first = members.groupBy("group").agg(F.min(F.struct("doc", "row"))["row"].alias("first"))
+    fates = stored(several.join(first, "group").select("row", "copies", (F.col("row") == F.col("first")).alias("stays")), "near-duplicates")
+
+    kept = rows.join(fates.where("NOT stays OR copies > 1").select("row"), "row", "left_anti")
+    copied = fates.where("stays AND copies > 1").select("row")
+    if not copied.isEmpty():
+        kept = kept.unionByName(rows.join(copied, "row", "left_semi").dropDuplicates(["row"]))
+    return kept.select(*restored(docs, text_col))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
