@@ -68,8 +68,8 @@ def find_secrets(
 
     ``kind`` indexes ``KINDS``. ``samples`` (``value``, ``is_random``) trains the models; by
     default they learn from what the rules find in ``docs`` and from its other long runs. A
-    run is reported if its log-likelihood ratio reaches ``threshold``, it has a letter and a
-    digit, and no rule's span overlaps it. Null and empty texts have no spans; rows that
+    run is reported if its log-likelihood ratio reaches ``threshold``, or half as much again if it
+    lacks letters or digits, and no rule's span overlaps it. Null and empty texts have no spans; rows that
     repeat an id are searched one by one.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
@@ -103,7 +103,7 @@ def find_secrets(
     ratios = F.split(F.lit(",".join(f"{x:.5f}" for x in table_row.first()["r"])), ",").cast("array<double>")
     score = F.aggregate(_pairs(F.col("value")), F.lit(0.0), lambda total, pair: total + F.get(ratios, pair))
     mixed = F.col("value").rlike("[A-Za-z]") & F.col("value").rlike("[0-9]")
-    chosen = spans.where(by_rule | (mixed & F.when(mixed, score >= threshold)))
+    chosen = spans.where(by_rule | (score >= F.when(mixed, threshold).otherwise(1.5 * threshold)))
 
     listed = chosen.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "value"))).alias("spans"))
     rules = F.filter("spans", lambda s: s["kind"] < KINDS.index("random"))
