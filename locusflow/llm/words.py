@@ -61,10 +61,13 @@ def joined(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndar
     return data, starts
 
 
-def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(start, length, text number)`` of each maximal run of non-white-space bytes."""
+def word_spans(data: np.ndarray, starts: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(start, length, text number)`` of each maximal run of bytes that aren't ``gaps``.
+
+    ``gaps`` tells for each of the 256 bytes whether it separates words; the line feed must.
+    """
     solid = np.zeros(starts[-1] + 1, np.int8)
-    solid[1:] = ~SPACE[data[: starts[-1]]]
+    solid[1:] = ~gaps[data[: starts[-1]]]
     edges = np.flatnonzero(np.diff(solid))
     begin, end = edges[::2], edges[1::2]
     counts = np.diff(np.searchsorted(begin, starts))
