@@ -94,7 +94,7 @@ def _counts(max_words: int, known: Proposals | None, counted: Proposals | None)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks(batch["text"].to_pylist(), 2 << 20):
+            for first, texts in blocks((text.as_py() for text in batch["text"]), 2 << 20):
                 data, starts = joined(texts, lower=True)
                 begin, length, text = word_spans(data, starts, _GAP)
                 if not len(begin):
@@ -139,7 +139,9 @@ def frequent_phrases(
 
     def counted_phrases(part: DataFrame, least: int, longest: int, *proposals: Proposals | None) -> DataFrame:
         counts = part.mapInArrow(_counts(longest, *proposals), "phrase array<bigint>, `group` string, word string, f bigint")
-        counts = counts.groupBy("phrase", "group", "word").agg(F.sum("f").alias("f"))
+        # Each block's counts are summed already, and most phrases are rare: combining them again
+        # before the shuffle would cost memory and save little.
+        counts = counts.repartition("phrase").groupBy("phrase", "group", "word").agg(F.sum("f").alias("f"))
         return stored(counts.where((F.col("f") >= least) | (F.size("phrase") == 0)), "phrases")
 
     inner = F.size("phrase").between(1, max_words - 1)
@@ -199,14 +201,14 @@ def collocations(
     open_ = scored.join(around, "phrase", "left").where(F.expr(f"around IS NULL OR 100 * around < {int(covered_percent)} * a"))
 
     words = frequent.where(F.size("phrase") == 1).select(F.get("phrase", F.lit(0)).alias("key"), "group", "word")
-    grouped = open_.join(words.select("key", "group"), F.get("phrase", F.lit(0)) == F.col("key")).drop("key")
-    best_first = [F.desc("cut.score"), F.desc("a")]
-    # Ties on the last rank stay until the phrases are spelled out.
-    near_top = grouped.withColumn("rank", F.rank().over(Window.partitionBy("group").orderBy(*best_first))).where(F.col("rank") <= top)
-    spelled = near_top.select("*", F.posexplode("phrase").alias("at", "key")).join(words.select("key", "word"), "key")
+    spelled = open_.select("*", F.posexplode("phrase").alias("at", "key")).join(words, "key")
     text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ")
     spelled = spelled.groupBy("group", "phrase", "a", "cut").agg(text.alias("text"))
-    spelled = spelled.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy(*best_first, "text"))).where(F.col("rank") <= top)
+    # A group's phrases are first ranked in parts, so that no task sorts all of them.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for keys in (["group", F.pmod(F.xxhash64("text"), F.lit(parts))], ["group"]):
+        best_first = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "text")
+        spelled = spelled.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
     total = frequent.where(F.size("phrase") == 0).groupBy("group").agg(F.sum("f").alias("n"))
     return spelled.join(total, "group").select(
         F.col("group").alias(group_col), F.col("rank").cast("bigint").alias("rank"), F.col("text").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score"

@@ -7,7 +7,7 @@ between texts) and find, hash and count their words with array operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -30,7 +30,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _32)
 
 
-def blocks(texts: Sequence[str | None], max_bytes: int = 8 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def blocks(texts: Iterable[str | None], max_bytes: int = 8 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """``(position of the first, texts as UTF-8)`` for runs of texts of about ``max_bytes``.
 
     A text is never split; None becomes the empty text.
