@@ -94,7 +94,7 @@ def _counts(max_words: int, known: Proposals | None, counted: Proposals | None)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks((text.as_py() for text in batch["text"]), 2 << 20):
+            for first, texts in blocks((text.as_py() for text in batch["text"]), 5 << 20):
                 data, starts = joined(texts, lower=True)
                 begin, length, text = word_spans(data, starts, _GAP)
                 if not len(begin):
@@ -165,7 +165,7 @@ def collocations(
     min_count: int = 10,
     max_words: int = 3,
     covered_percent: int = 50,
-    sample_share: float = 0.2,
+    sample_share: float = 0.1,
     map_bits: int = 1 << 27,
     group_col: str = "lang",
     text_col: str = "text",
