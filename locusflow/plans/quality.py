@@ -179,9 +179,11 @@ def gene_checks(spark: SparkSession, schema: str = "") -> DataFrame:
 
     ``schema`` holds the models, as ``name.``; by default they are those of the session.
     """
-    staged = spark.table(f"{schema}stg_hgnc")
-    proteins = spark.table(f"{schema}int_parsed_uniprot")
-    symbols = spark.table(f"{schema}int_parsed_gene_names")
+    return gene_model_checks(*[spark.table(f"{schema}{name}") for name in ("stg_hgnc", "int_parsed_uniprot", "int_parsed_gene_names")])
+
+
+def gene_model_checks(staged: DataFrame, proteins: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The seven gene checks over the given models, as ``(check_name, failures)``."""
     not_null = check_gene_not_null(staged, proteins, symbols).select(
         F.concat_ws("_", F.lit("not_null"), "model", "column_name").alias("check_name"),
         F.col("null_rows").alias("failures"),

@@ -160,7 +160,8 @@ def carried_rows(spark: SparkSession, log: DataFrame, root: str, cutoff: datetim
     that are later given an older load time are not seen. Without a cutoff nothing is
     stored, as more rows may follow.
     """
-    states = [(datetime.datetime.strptime(v.label, _CUTOFF_LABEL), v.path) for v in complete_versions(spark, f"{root}/_latest")]
+    stored = complete_versions(spark, f"{root}/_latest")
+    states = [(datetime.datetime.strptime(v.label, _CUTOFF_LABEL), v.path) for v in stored]
     states = [s for s in states if cutoff is None or s[0] <= cutoff]
     rows = log if cutoff is None else log.where(F.col("loaded_at") < ntz_literal(cutoff))
     if states:
@@ -170,7 +171,7 @@ def carried_rows(spark: SparkSession, log: DataFrame, root: str, cutoff: datetim
     current = latest_samples(rows)
     if cutoff is None:
         return current
-    return spark.read.parquet(write_version(current, f"{root}/_latest", cutoff.strftime(_CUTOFF_LABEL)))
+    return spark.read.parquet(write_version(current, f"{root}/_latest", cutoff.strftime(_CUTOFF_LABEL), replaces=stored[:-1]))
 
 
 def scheduled_history(spark: SparkSession, log: DataFrame, root: str, cutoffs) -> DataFrame:
@@ -236,7 +237,9 @@ def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_pe
             )
             if not newest:
                 carried = latest_per_key(daily, ["sample_id"], "updated_at", ties)
-                state = spark.read.parquet(write_version(carried, state_root, end.isoformat()))
+                # The state before it stays, should this run stop before its history is stored.
+                earlier = complete_versions(spark, state_root)[:-1]
+                state = spark.read.parquet(write_version(carried, state_root, end.isoformat(), replaces=earlier))
             write_run(changes.select(*HISTORY_COLUMNS), root, end.isoformat(), provisional=newest)
         finally:
             daily.unpersist()

@@ -1,18 +1,20 @@
 """Immutable versions of a dataset under one root folder.
 
-Each write goes to a new, numbered sub-folder; a version counts only once Spark's output
-committer has marked it complete (``_SUCCESS``). Readers take the complete version with the
-highest number, so a run that stops half-way leaves the previous version current, and a
-restarted run simply writes another new folder, also under a label used before.
+Each write goes to a new, numbered folder; a version counts once the dataset's manifest names
+it. A run that stops half-way leaves the earlier versions current, and a restarted run simply
+writes another new folder, also under a label used before. Reading the versions takes one
+small file, however many were ever written.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from locusflow.sources.manifest import current_manifest, switch, write_folder
+
 
 class Version(NamedTuple):
     """One stored version: its number in order of writing, its label and its folder."""
@@ -21,37 +23,18 @@ class Version(NamedTuple):
     label: str
     path: str
 
-    @property
-    def name(self) -> str:
-        """The value of the partition column ``v`` for this version's rows."""
-        return self.path.rstrip("/").rsplit("/", 1)[1][2:]
-
-
-def _versions(spark: SparkSession, root: str) -> list[tuple[Version, bool]]:
-    """Every version under ``root`` in order of writing, and whether it is complete."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(root)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for st in fs.listStatus(folder) if fs.exists(folder) else []:
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            number, rest = name[2:].split(".", 1)
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            found.append((Version(int(number), rest.rsplit("--", 1)[0], st.getPath().toString()), done))
-    return sorted(found)
-
 
 def complete_versions(spark: SparkSession, root: str) -> list[Version]:
-    """Every complete version under ``root``, in order of writing."""
-    return [version for version, done in _versions(spark, root) if done]
-
-
-def write_version(df: DataFrame, root: str, label: str, partition_by: str | None = None) -> str:
-    """Write ``df`` as the newest version under ``root``; returns its folder."""
-    earlier = _versions(df.sparkSession, root)
-    number = earlier[-1][0].number + 1 if earlier else 0
-    path = f"{root.rstrip('/')}/v={number:08d}.{label}--{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    """Every version under ``root`` that counts, in order of writing."""
+    parts = current_manifest(spark, root).parts
+    return sorted(Version(int(name.split(".", 1)[0]), name.split(".", 1)[1], path) for name, path in parts.items())
+
+
+def write_version(df: DataFrame, root: str, label: str, replaces: Iterable[Version] = ()) -> str:
+    """Write ``df`` as the newest version under ``root``, in place of ``replaces``; returns its folder."""
+    spark, gone = df.sparkSession, {v.path for v in replaces}
+    path = write_folder(df, root, label)
+    before = current_manifest(spark, root)
+    kept = {name: folder for name, folder in before.parts.items() if folder not in gone}
+    switch(spark, root, before, {**kept, f"{before.number + 1:08d}.{label}": path})
     return path

@@ -27,8 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from locusflow.functions.ordering import latest_first_key
 from locusflow.operators.history import run_changes
 from locusflow.plans.samples import LOG_COLUMNS, SAMPLE_COLUMNS, latest_samples, validate_log
-from locusflow.sources.versions import complete_versions
-from locusflow.streaming.batches import add_batch, batch_label, read_folders, read_newest
+from locusflow.streaming.batches import add_batch, last_batch, read_newest, read_rows
 
 LOG_SCHEMA = (
     "sample_id string, analysis_id string, disease string, sample_type string, status string, "
@@ -128,24 +127,27 @@ def start_history(
 
     The batch's current rows are the samples whose latest row changed (with a sample id
     and an event time); unchanged samples would change nothing, as in a full run. Only
-    these samples' open versions meet the batch, and the batch adds the versions it opened
-    or closed. A batch replayed after it was stored adds nothing; so the output and the
-    checkpoint belong together.
+    these samples' open versions meet the batch. The versions it opens and those it closes
+    are kept apart, so a batch never reads closed history. A batch replayed after it was
+    stored adds nothing; so the output and the checkpoint belong together.
     """
-    history = f"{out_root}/history"
+    opened_root, closed_root = f"{out_root}/history/open", f"{out_root}/history/closed"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_label(batch_id) in [v.label for v in complete_versions(spark, history)]:
+        if last_batch(spark, opened_root) >= batch_id:
             # The batch still has to run, so that its state stores commit.
             batch.write.format("noop").mode("overwrite").save()
             return
         usable = batch.where(F.col("sample_id").isNotNull() & F.col("updated_at").isNotNull())
         current = usable.select(*SAMPLE_COLUMNS).persist()
         try:
-            opened = read_newest(spark, history, HISTORY_SCHEMA, _newest_open)
+            opened = read_newest(spark, opened_root, HISTORY_SCHEMA, _newest_open)
             touched = opened.join(current.select("sample_id"), "sample_id", "left_semi")
-            changes = run_changes(touched, current, "sample_id", "updated_at")
-            add_batch(changes.select(*HISTORY_SCHEMA.names), history, batch_id, _newest_open)
+            changes = run_changes(touched, current, "sample_id", "updated_at").select(*HISTORY_SCHEMA.names)
+            # The open versions are stored last: until then, the batch counts as not applied.
+            if last_batch(spark, closed_root) < batch_id:
+                add_batch(changes.where(F.col("valid_to").isNotNull()), closed_root, batch_id, lambda closed: closed)
+            add_batch(changes.where(F.col("valid_to").isNull()), opened_root, batch_id, _newest_open)
         finally:
             current.unpersist()
 
@@ -156,10 +158,13 @@ def start_history(
 def read_stream_history(spark: SparkSession, out_root: str) -> DataFrame:
     """The stream-maintained type-2 history: the open version of every sample and the
     versions that the batches closed."""
-    history = f"{out_root}/history"
-    batches = read_folders(spark, [v.path for v in complete_versions(spark, history)], HISTORY_SCHEMA)
-    closed = batches.where(F.col("valid_to").isNotNull())
-    return closed.unionByName(read_newest(spark, history, HISTORY_SCHEMA, _newest_open))
+    opened_root, closed_root = f"{out_root}/history/open", f"{out_root}/history/closed"
+    closed = read_rows(spark, closed_root, HISTORY_SCHEMA)
+    opened = read_newest(spark, opened_root, HISTORY_SCHEMA, _newest_open)
+    if last_batch(spark, closed_root) > last_batch(spark, opened_root):
+        # A batch is half stored: the versions it closed are still open.
+        closed = closed.join(opened.select("scd_id"), "scd_id", "left_anti").select(*HISTORY_SCHEMA.names)
+    return closed.unionByName(opened)
 
 
 __all__ = [

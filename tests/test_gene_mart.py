@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from locusflow.plans import gene_analytics, gene_mart, genes
-from locusflow.plans.release_history import apply_releases, resolve_dated_symbols
+from locusflow.plans.gene_publishing import MODELS, publish_releases, read_model
+from locusflow.plans.release_history import apply_releases, resolve_dated_symbols, version_differences
 from locusflow.plans.releases import RELEASE_COLUMNS
 from locusflow.session import new_run_dir
+from locusflow.sources.history_store import read_full_history
 from tests.compare import assert_same_rows
 from tests.test_releases import _land
 
@@ -76,3 +78,53 @@ def test_releases_become_versions_and_date_symbols(spark):
     got = {r.query_id: tuple(r)[3:] for r in resolve_dated_symbols(listed, apply_releases(spark, both, root)).collect()}
     assert got == {1: (1, "H:1", "NEW", 1, "H:2"), 2: (1, "H:2", "OLD", 1, "H:2"), 3: (1, "H:3", None, 0, None),
                    4: (0, None, None, 0, None), 5: (0, None, None, 1, "H:1")}
+
+
+def test_a_late_release_corrects_the_history(spark):
+    # made-up releases: the late one renames gene 1 for a while, and brings gene 4 before its first row
+    files = {
+        "r_2024-01-01.tsv": _release(("H:1", "A", "Approved"), ("H:2", "B", "Approved")),
+        "r_2024-02-01.tsv": _release(("H:1", "LATE", "Approved"), ("H:4", "D0", "Approved"), ("H:2", "B", "Approved")),
+        "r_2024-03-01.tsv": _release(("H:1", "A", "Approved"), ("H:4", "D", "Approved")),
+        "r_2024-04-01.tsv": _release(("H:1", "A2", "Approved"), ("H:3", "C", "Approved")),
+        "s_2024-04-01.tsv": _release(("H:3", "BETTER", "Approved")),
+    }
+    rows = lambda history: sorted(map(str, history.collect()))
+    whole = rows(apply_releases(spark, _land(spark, files), new_run_dir(spark, "t_releases")))
+    for late in ("r_2024-01-01.tsv", "r_2024-02-01.tsv", "s_2024-04-01.tsv"):
+        root = new_run_dir(spark, "t_releases")
+        before = apply_releases(spark, _land(spark, {n: t for n, t in files.items() if n != late}), root)
+        kept = before.collect()
+        # A malformed late file changes nothing.
+        with pytest.raises(Exception):
+            apply_releases(spark, _land(spark, {late: files[late] + "H:9\tshort\n"}), root)
+        assert rows(read_full_history(spark, root)) == sorted(map(str, kept))
+        after = apply_releases(spark, _land(spark, files), root)
+        assert rows(after) == whole
+        changes = {(r.hgnc_id, r.valid_from.month): (r.change, r.old_valid_to and r.old_valid_to.month, r.new_valid_to and r.new_valid_to.month)
+                   for r in version_differences(before, after).collect()}
+        if late == "r_2024-02-01.tsv":
+            assert changes == {("H:1", 1): ("end_moved", 4, 2), ("H:1", 2): ("added", None, 3), ("H:1", 3): ("added", None, 4),
+                               ("H:4", 2): ("added", None, 3)}
+        assert rows(apply_releases(spark, _land(spark, files), root)) == whole
+
+
+def test_models_of_a_release_are_published_together(spark):
+    # made-up releases; in the last one an approved gene has an id that another one has too
+    files = {
+        "r_2024-01-01.tsv": _release(("H:1", "A", "Approved"), ("H:2", "B", "Approved"), ("H:x", "W", "Entry Withdrawn")),
+        "r_2024-02-01.tsv": _release(("H:1", "A2", "Approved"), ("H:2", "B", "Entry Withdrawn"), ("H:3", "C", "Approved")),
+    }
+    root = new_run_dir(spark, "t_published")
+    history = apply_releases(spark, _land(spark, files), new_run_dir(spark, "t_releases"))
+    want = [(1, 1, "A", "added"), (1, 2, "B", "added"), (2, 1, "A", "removed"), (2, 1, "A2", "added"), (2, 2, "B", "removed"), (2, 3, "C", "added")]
+    for _ in range(2):
+        changes = publish_releases(spark, history, root)
+        assert sorted((r.release.month, r.hgnc_id, r.gene_symbol, r.change) for r in changes.collect()) == want
+    full = genes.stage_genes(history.where("valid_to IS NULL"))
+    for name, model in MODELS.items():
+        assert sorted(map(str, read_model(spark, root, name).collect())) == sorted(map(str, model(full).collect()))
+    files["r_2024-03-01.tsv"] = _release(("H:1", "A3", "Approved"), ("I:3", "C3", "Approved"))
+    with pytest.raises(ValueError, match="unique"):
+        publish_releases(spark, apply_releases(spark, _land(spark, files), new_run_dir(spark, "t_releases")), root)
+    assert sorted(r.gene_symbol for r in read_model(spark, root, "int_parsed_gene_names").collect()) == ["A2", "C"]

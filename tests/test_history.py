@@ -7,6 +7,8 @@ from locusflow.operators.history import replay_snapshots, snapshot
 from locusflow.plans import sample_history as sh
 from locusflow.plans.samples import SAMPLE_COLUMNS
 from locusflow.session import new_run_dir
+from locusflow.sources.history_store import MONTH_FOLDERS, read_full_history, read_parts, write_run
+from locusflow.sources.manifest import current_manifest
 from locusflow.sources.tables import read_table
 from tests.compare import assert_same_rows, spark_rows
 
@@ -131,11 +133,29 @@ def test_runs_store_only_what_they_touch(spark, odd):
     log = read_table(spark, odd, "sample_log")
     root = new_run_dir(spark, "t_hist")
     hist = sh.scheduled_history(spark, log, root, sh.SCHEDULED_CUTOFFS)
-    stored = spark.read.option("basePath", root).parquet(root)
-    # every closed version is stored exactly once, by the run that closed it
-    assert stored.where("state = 'closed'").count() == hist.where("valid_to IS NOT NULL").count()
+    # every version is in the part of the month it ended in, or in that of the open ones
+    parts = read_parts(spark, root)
+    assert sum(rows.count() for rows in parts.values()) == hist.count() and len(parts) > 3
+    for part, rows in parts.items():
+        assert {str(r.valid_to)[:7] if r.valid_to else "open" for r in rows.collect()} == {part}
+    before = current_manifest(spark, root).parts
     again = sh.apply_snapshot_run(spark, root, sh.current_rows(log, None), "run-00003")
     assert sorted(spark_rows(again), key=str) == sorted(spark_rows(hist), key=str)
-    newest = spark.read.option("basePath", root).parquet(root).where(F.col("v").contains("run-00003"))
-    assert newest.where("state = 'closed'").count() == 0
-    assert newest.where("state = 'open'").count() == hist.where("valid_to IS NULL").count()
+    after = current_manifest(spark, root).parts
+    months = lambda found: {n: p for n, p in found.items() if not n.startswith("open")}
+    assert months(after) == months(before) and after != before
+
+
+def test_many_runs_leave_few_folders_and_a_failed_run_changes_nothing(spark):
+    root = new_run_dir(spark, "t_hist")
+    start, rows = datetime.datetime(2024, 1, 1), []
+    for day in range(25):
+        rows = [(f"S{i}", "A", "d", "t", "s", start + datetime.timedelta(days=day)) for i in range(3)]
+        current = spark.createDataFrame(rows, "sample_id string, analysis_id string, disease string, sample_type string, status string, updated_at timestamp_ntz")
+        sh.apply_snapshot_run(spark, root, current, f"run-{day:05d}")
+    assert len(current_manifest(spark, root).parts) <= MONTH_FOLDERS
+    history = read_full_history(spark, root)
+    assert history.count() == 75 and history.where("valid_to IS NULL").count() == 3
+    with pytest.raises(Exception):
+        write_run(history.withColumn("status", F.raise_error(F.lit("made to fail"))), root, "run-00025")
+    assert read_full_history(spark, root).count() == 75

@@ -8,6 +8,7 @@ from locusflow.functions.ordering import ntz_literal
 from locusflow.plans import sample_history as sh
 from locusflow.plans.samples import latest_samples, validate_log
 from locusflow.session import new_run_dir
+from locusflow.sources.manifest import KEPT_CHANGES, current_manifest, switch, unused_folders, write_folder
 from locusflow.sources.tables import read_table
 from locusflow.sources.versions import complete_versions
 from locusflow.streaming import samples as streams
@@ -80,13 +81,14 @@ def test_history_matches_scheduled_runs(spark, odd_log):
 
 def _crash_in_last_batch(root, table, stored):
     """Take back the last batch's commit, as after a crash before it; unless ``stored``,
-    its folder is incomplete as well."""
+    its folder doesn't count yet either."""
     local = root[len("file:"):] if root.startswith("file:") else root
     last = max(int(n) for n in os.listdir(f"{local}/ck/commits") if n.isdigit())
     gone = [f"{local}/ck/commits/{last}", f"{local}/ck/commits/.{last}.crc"]
     if not stored:
-        folder = next(n for n in os.listdir(f"{local}/{table}") if f".batch-{last}--" in n)
-        gone.append(f"{local}/{table}/{folder}/_SUCCESS")
+        newest = max(n for n in os.listdir(f"{local}/{table}/_manifest") if n.endswith(".json"))
+        assert f"batch-{last}" in open(f"{local}/{table}/_manifest/{newest}").read()
+        gone += [f"{local}/{table}/_manifest/{newest}", f"{local}/{table}/_manifest/.{newest}.crc"]
     for f in gone:
         if os.path.exists(f):
             os.remove(f)
@@ -95,7 +97,7 @@ def _crash_in_last_batch(root, table, stored):
 @pytest.mark.parametrize("stored", [True, False])
 @pytest.mark.parametrize(
     "start, read, table",
-    [(streams.start_history, streams.read_stream_history, "out/history"),
+    [(streams.start_history, streams.read_stream_history, "out/history/open"),
      (streams.start_current_state, streams.read_current_state, "out/state")],
 )
 def test_a_crash_loses_and_repeats_nothing(spark, odd_log, start, read, table, stored):
@@ -109,18 +111,38 @@ def test_a_crash_loses_and_repeats_nothing(spark, odd_log, start, read, table, s
     assert sorted(spark_rows(read(spark, out)), key=str) == before
 
 
-def test_batches_store_their_own_rows_and_are_compacted(spark):
+def test_a_hundred_batches_leave_few_folders(spark):
     root = new_run_dir(spark, "t_batches")
     newest = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
     frame = lambda rows: spark.createDataFrame(rows, "k string, v int")
-    add_batch(frame([(f"k{i}", 0) for i in range(50)]), root, 0, newest, compact_every=3)
-    for batch in range(1, 6):
-        add_batch(frame([("k7", batch), (None, batch)]), root, batch, newest, compact_every=3)
-    sizes = [spark.read.parquet(v.path).count() for v in complete_versions(spark, root)]
-    assert sizes == [50, 2, 2, 2, 2, 2]
-    assert [v.label for v in complete_versions(spark, f"{root}/_compacted")] == ["2", "5"]
+    add_batch(frame([(f"k{i}", 0) for i in range(50)]), root, 0, newest, fan_in=5)
+    assert [spark.read.parquet(v.path).count() for v in complete_versions(spark, root)] == [50]
+    for batch in range(1, 100):
+        add_batch(frame([("k7", batch), (None, batch)]), root, batch, newest, fan_in=5)
+        # Fewer than five folders a level, and each batch adds its own rows only.
+        assert len(complete_versions(spark, root)) <= 4 * 3
+    assert [v.label for v in complete_versions(spark, root)] == [f"level-2.batch-{b}" for b in (24, 49, 74, 99)]
     got = {r.k: r.v for r in read_newest(spark, root, frame([]).schema, newest).collect()}
-    assert got == {f"k{i}": 0 for i in range(50)} | {"k7": 5, None: 5}
+    assert got == {f"k{i}": 0 for i in range(50)} | {"k7": 99, None: 99}
+    # What was reduced is removed, but for what readers may still use.
+    assert len(unused_folders(spark, root)) <= 5 * KEPT_CHANGES
+    assert len(os.listdir(f"{root.removeprefix('file:')}/_manifest")) <= 2 * (KEPT_CHANGES + 1)
+
+
+def test_two_writers_do_not_overwrite_each_other(spark):
+    root, rows = new_run_dir(spark, "t_manifest"), spark.range(3)
+    before = current_manifest(spark, root)
+    switch(spark, root, before, {"a": write_folder(rows, root, "a")})
+    with pytest.raises(RuntimeError):
+        switch(spark, root, before, {"b": write_folder(rows, root, "b")})
+    assert list(current_manifest(spark, root).parts) == ["a"] and len(unused_folders(spark, root)) == 1
+    # A manifest that its writer didn't finish doesn't count, and the next one goes past it.
+    with open(f"{root.removeprefix('file:')}/_manifest/0000000001.json", "w") as out:
+        out.write('{"parts": {"half')
+    before = current_manifest(spark, root)
+    assert list(before.parts) == ["a"]
+    switch(spark, root, before, {**before.parts, "c": write_folder(rows, root, "c")})
+    assert list(current_manifest(spark, root).parts) == ["a", "c"]
 
 
 def test_reads_before_the_first_batch_are_empty(spark):
