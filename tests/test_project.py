@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from locusflow.plans import project
 from locusflow.plans.genes import RAW_GENE_COLUMNS, gene_symbols, stage_genes
 from locusflow.plans.project import build_project, checked_relation
 from locusflow.plans.samples import latest_samples
@@ -39,6 +40,27 @@ def test_other_sessions_read_the_last_complete_build(spark, odd):
     assert other.table("raw.gene_raw").columns == RAW_GENE_COLUMNS
 
 
+def test_a_failure_between_two_tables_brings_all_back(spark, odd, monkeypatch):
+    genes, log = read_table(spark, odd, "gene_raw"), read_table(spark, odd, "sample_log")
+    seed, root = spark.createDataFrame([], ASSEMBLY_SCHEMA), new_run_dir(spark, "t_project")
+    build_project(spark, genes, log, seed, root)
+    names = [*project.TABLES, *project.VIEWS, project.CHECK_RESULTS]
+    before = {name: sorted(spark_rows(spark.table(name)), key=str) for name in names}
+    point, calls = project.point_table, []
+
+    def fails_once(spark, name, *args):
+        calls.append(name)
+        if len(calls) == len(project.TABLES) + 3 + 4:
+            raise OSError("made to fail")
+        return point(spark, name, *args)
+
+    monkeypatch.setattr(project, "point_table", fails_once)
+    with pytest.raises(OSError):
+        build_project(spark, genes.limit(20), log.limit(20), seed, root)
+    other = spark.newSession()
+    assert {name: sorted(spark_rows(other.table(name)), key=str) for name in names} == before
+
+
 def test_checks_belong_to_one_relation():
     assert checked_relation("not_null_source_mrt_samples_status") == "source_mrt_samples"
     assert checked_relation("check_uniprot_parsing") == "int_parsed_uniprot"
