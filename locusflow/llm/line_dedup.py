@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from locusflow.llm.tables import keyed, restored, stored, table
-from locusflow.session import new_run_dir
 
 _BLANK = " \t\n\x0b\x0c\r"
 
@@ -32,6 +31,7 @@ class LineRuns:
         self.spark, self.min_docs, self.fan_in = spark, min_docs, fan_in
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = []
+        self.written: list[str] = []
 
     def add(self, lines: DataFrame) -> None:
         """Add one batch: a row ``(h1, h2, doc)`` for every document and line of it."""
@@ -48,23 +48,32 @@ class LineRuns:
 
     def _write(self, run: DataFrame, level: int) -> None:
         name = f"line_run_{uuid.uuid4().hex}"
+        self.written.append(name)
         writer = run.select("h1", "h2", "docs", "last").write.bucketBy(self.buckets, "h1", "h2").sortBy("h1", "h2")
-        writer.option("path", new_run_dir(self.spark, "line-runs")).saveAsTable(name)
+        writer.saveAsTable(name)
         self.levels += [[] for _ in range(level + 1 - len(self.levels))]
         self.levels[level].append(name)
         if len(self.levels[level]) >= self.fan_in:
             full, self.levels[level] = self.levels[level], []
             self._write(self._merged(full), level + 1)
 
-    def _merged(self, names: list[str]) -> DataFrame:
+    def _merged(self, names: list[str], dealt: bool = False) -> DataFrame:
         runs = self.spark.table(names[0])
         for name in names[1:]:
             runs = runs.unionByName(self.spark.table(name))
+        # Where neither a join nor a bucketed table follows, Spark reads the runs without their
+        # buckets, yet counts on these for the sums: deal the rows anew.
+        runs = runs.repartition("h1", "h2") if dealt else runs
         return runs.groupBy("h1", "h2").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
 
     def frequent(self) -> DataFrame:
         """``(h1, h2, last)`` of the lines found in at least ``min_docs`` documents."""
-        return self._merged(sum(self.levels, [])).where(F.col("docs") >= self.min_docs).select("h1", "h2", "last")
+        return self._merged(sum(self.levels, []), dealt=True).where(F.col("docs") >= self.min_docs).select("h1", "h2", "last")
+
+    def drop(self) -> None:
+        """Remove all runs, from the catalog as well as from storage."""
+        for name in self.written:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def _line_keys(text, min_chars: int):
@@ -123,10 +132,16 @@ def drop_repeated_lines(
         "line-keys",
     )
     runs = LineRuns(spark, min_docs)
-    for batch in range(batches):
-        runs.add(lines.where(F.col("batch") == batch))
+    try:
+        for batch in range(batches):
+            runs.add(lines.where(F.col("batch") == batch))
+        # Stored, so that Spark knows its size: a small table is sent to the lines, and of two
+        # large ones it splits the part that holds a very common line.
+        frequent = stored(runs.frequent(), "frequent-lines")
+    finally:
+        runs.drop()
     surplus = (
-        lines.join(runs.frequent(), ["h1", "h2"])
+        lines.join(frequent, ["h1", "h2"])
         .where(F.col("doc") != F.col("last"))
         .groupBy(F.col("doc").alias("surplus_doc"))
         .agg(F.collect_set("h1").alias("hashes"))
