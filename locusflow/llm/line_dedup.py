@@ -57,18 +57,19 @@ class LineRuns:
             full, self.levels[level] = self.levels[level], []
             self._write(self._merged(full), level + 1)
 
-    def _merged(self, names: list[str], dealt: bool = False) -> DataFrame:
-        runs = self.spark.table(names[0])
+    def _merged(self, names: list[str]) -> DataFrame:
+        """The runs as one. They share buckets and order, so two of them merge without a shuffle."""
+        merged = self.spark.table(names[0])
         for name in names[1:]:
-            runs = runs.unionByName(self.spark.table(name))
-        # Where neither a join nor a bucketed table follows, Spark reads the runs without their
-        # buckets, yet counts on these for the sums: deal the rows anew.
-        runs = runs.repartition("h1", "h2") if dealt else runs
-        return runs.groupBy("h1", "h2").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
+            other = self.spark.table(name).withColumnsRenamed({"docs": "more", "last": "other"})
+            docs = F.coalesce("docs", F.lit(0)) + F.coalesce("more", F.lit(0))
+            merged = merged.join(other, ["h1", "h2"], "full_outer")
+            merged = merged.select("h1", "h2", docs.alias("docs"), F.greatest("last", "other").alias("last"))
+        return merged
 
     def frequent(self) -> DataFrame:
         """``(h1, h2, last)`` of the lines found in at least ``min_docs`` documents."""
-        return self._merged(sum(self.levels, []), dealt=True).where(F.col("docs") >= self.min_docs).select("h1", "h2", "last")
+        return self._merged(sum(self.levels, [])).where(F.col("docs") >= self.min_docs).select("h1", "h2", "last")
 
     def drop(self) -> None:
         """Remove all runs, from the catalog as well as from storage."""
