@@ -45,6 +45,13 @@ def epoch_micros(ts: Column) -> Column:
     )
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The TIMESTAMP_NTZ wall-clock time that ``epoch_micros`` gives as ``micros``."""
+    days = F.floor(micros / _DAY).cast("int")
+    seconds = (F.pmod(micros, F.lit(_DAY)).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    return ntz_literal(datetime.date(1970, 1, 1)) + F.make_dt_interval(days, secs=seconds)
+
+
 def wall_clock_text(ts: Column) -> Column:
     """A TIMESTAMP_NTZ as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, without any time zone."""
     fraction = F.lpad((_micros_of_minute(ts) % 1_000_000).cast("string"), 6, "0")
