@@ -1,14 +1,15 @@
 """Landed gene release files: tab-separated text with a header line per file.
 
 Files of one release may order their columns differently or carry extra columns, so
-each file's header is read first and files are grouped by header; each group is then
-read by Spark's CSV source in one distributed scan with the group's column names,
+each file's header is read first and files are grouped by header; the lines of each
+group are then read once, in a distributed scan, and parsed with the group's column names,
 and the groups are unioned by name. Only the header lines pass through the driver.
 
 Value rules: a field wrapped in double quotes is unwrapped and doubled quotes inside
 become one; a quoted empty field is ``''`` and an unquoted empty field is NULL; a
 carriage return before the line break is not part of the last field; nothing is
-trimmed. A line whose field count differs from its header fails the read.
+trimmed. A line whose field count differs from its header fails the read, blank lines
+included. A line that repeats the header, as in files joined end to end, is no row.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ _BAD = "_malformed_line"
 
 _RELEASE_CSV_OPTIONS = {
     "sep": "\t",
-    "header": "true",
     "quote": '"',
     "escape": '"',
     # A line break can never be a whole field of a line, so no delivered text is
@@ -87,26 +87,18 @@ def read_headed_tsv(spark: SparkSession, paths: Sequence[str], columns: Sequence
             raise ValueError(f"landed files {files[:3]} lack columns {missing}")
         positional = [f"_c{i}" for i in range(len(names))]
         schema = ", ".join(f"`{c}` string" for c in [*positional, _BAD])
-        # The field-count check needs every field parsed, not only the selected ones.
-        raw = spark.read.schema(schema).options(**_RELEASE_CSV_OPTIONS).option("columnPruning", "false").csv(files)
+        lines = spark.read.text(files).where(F.col("value") != header)
+        parsed = lines.select(F.from_csv("value", schema, _RELEASE_CSV_OPTIONS).alias("row"), "value").select("row.*", "value")
         by_name = {n: i for i, n in reversed(list(enumerate(names)))}
-        bad = F.col(_BAD)
+        # The parser doesn't report an empty line, which is a field only in a file of one column.
+        malformed = F.col(_BAD).isNotNull() | ((F.col("value") == "") & F.lit(len(names) > 1))
         checked = [
-            F.when(bad.isNull(), F.col(positional[by_name[c]]))
-            .otherwise(F.raise_error(F.concat(F.lit("malformed line in landed release file: "), bad)))
+            F.when(~malformed, F.col(positional[by_name[c]]))
+            .otherwise(F.raise_error(F.concat(F.lit("malformed line in landed release file: "), "value")))
             .alias(c)
             for c in columns
         ]
-        parts.append(raw.select(*checked))
-        # Spark's CSV source passes over lines of white space only; they are lines all the same.
-        fields = F.split("value", "\t", -1)
-        cells = [
-            F.when(F.size(fields) == len(names), F.nullif(F.get(fields, F.lit(by_name[c])), F.lit("")))
-            .otherwise(F.raise_error(F.lit("blank line in landed release file")))
-            .alias(c)
-            for c in columns
-        ]
-        parts.append(spark.read.text(files).where(F.col("value").rlike(r"\A[\x00-\x20]*\z")).select(*cells))
+        parts.append(parsed.select(*checked))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

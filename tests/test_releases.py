@@ -61,6 +61,21 @@ def test_a_line_of_empty_fields_is_a_row(spark):
     assert len(got) == 3 and (None, None) in [tuple(r) for r in got]
 
 
+def test_each_file_is_scanned_once(spark):
+    folder = _land(spark, {"a.tsv": FILE_A, "b.tsv": FILE_B, "c.tsv": FILE_A})
+    rows = read_headed_tsv(spark, landed_paths(spark, folder), ["hgnc_id", "symbol"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # Files a and c share a header.
+    assert plan.count("FileScan") == 2
+    assert sorted(r[0] for r in rows.collect()) == ["HGNC:1", "HGNC:1", "HGNC:2", "HGNC:2", "HGNC:3"]
+
+
+def test_files_joined_end_to_end_and_files_of_one_column(spark):
+    folder = _land(spark, {"a.tsv": FILE_A + FILE_A, "b.tsv": "hgnc_id\nHGNC:4\n\n\"\"\n"})
+    rows = read_headed_tsv(spark, landed_paths(spark, folder), ["hgnc_id"]).collect()
+    assert sorted((r[0] for r in rows), key=str) == ["", "HGNC:1", "HGNC:1", "HGNC:2", "HGNC:2", "HGNC:4", None]
+
+
 @pytest.mark.parametrize("bad", ["\n", " \n", "HGNC:9\tX\n", "HGNC:9\tX\ty\tz\tApproved\t\t\textra\n"])
 def test_wrong_field_count_fails(spark, bad):
     folder = _land(spark, {"a.tsv": FILE_A + bad})
