@@ -9,6 +9,7 @@ the previous history readable and a rerun is safe.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ from locusflow.plans.samples import (
     latest_samples,
     snapshot_preconditions,
 )
-from locusflow.session import new_run_dir
+from locusflow.session import dir_for_input, new_run_dir
 from locusflow.sources.tables import publish_view, read_table
 from locusflow.sources.history_store import latest_run_label, read_full_history, read_open, write_run
+from locusflow.sources.manifest import current_manifest, switch
 from locusflow.sources.versions import complete_versions, write_version
 
 HISTORY_COLUMNS = [*SAMPLE_COLUMNS, *VERSION_COLUMNS]
@@ -368,26 +370,39 @@ def run_sample_status_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_as_of(_incremental(spark, data_dir), AS_OF)
 
 
-def _by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "sample_history_daily")
-    return backfill_by_load_day(spark, read_table(spark, data_dir, "sample_log"), root)
+def _build_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily history anew and store it for analyses of the same log."""
+    root = dir_for_input(spark, "sample_history_daily", f"{data_dir}/sample_log.parquet")
+    before, name = current_manifest(spark, root), f"history-{uuid.uuid4().hex[:12]}"
+    history = backfill_by_load_day(spark, read_table(spark, data_dir, "sample_log"), f"{root}/{name}")
+    # Jobs may build it at the same time; analyses read the first one stored.
+    if before.number < 0 and current_manifest(spark, root).number < 0 and read_full_history(spark, f"{root}/{name}") is not None:
+        switch(spark, root, before, {"history": f"{root}/{name}"})
+    return history
+
+
+def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of one run per load day, as stored for the present log; built where none is."""
+    root = dir_for_input(spark, "sample_history_daily", f"{data_dir}/sample_log.parquet")
+    stored = current_manifest(spark, root).parts.get("history")
+    return read_full_history(spark, stored) if stored else _build_by_load_day(spark, data_dir)
 
 
 def run_snapshot_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_load_day(spark, data_dir)
+    return _build_by_load_day(spark, data_dir)
 
 
 def run_status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status_dwell_times(_by_load_day(spark, data_dir))
+    return status_dwell_times(daily_history(spark, data_dir))
 
 
 def run_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status_transitions(_by_load_day(spark, data_dir))
+    return status_transitions(daily_history(spark, data_dir))
 
 
 def run_missed_sample_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged states that the daily history never recorded."""
-    return missed_states(read_table(spark, data_dir, "sample_log"), _by_load_day(spark, data_dir))
+    return missed_states(read_table(spark, data_dir, "sample_log"), daily_history(spark, data_dir))
 
 
 def refresh_sample_mart(spark: SparkSession, log: DataFrame, root: str, label: str) -> DataFrame:

@@ -7,6 +7,7 @@ read that setting and never fall back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/locusflow/{job}/{uuid.uuid4().hex}"
 
 
+def dir_for_input(spark: SparkSession, job: str, path: str) -> str:
+    """The folder under the shared folder for what ``job`` derives from the present files at ``path``.
+
+    Files that are added, removed or replaced lead to another folder.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return f"{shared_dir(spark)}/locusflow/{job}/{hashlib.sha256(chr(10).join(sorted(found)).encode()).hexdigest()}"
+
+
 # Target bytes per task for scans and shuffles: large enough to amortise task start-up,
 # small enough to sort and aggregate without heavy spilling.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024

@@ -73,6 +73,22 @@ def test_rows_loaded_later_on_the_last_day_are_seen_on_resume(spark):
         ("A", "analysis", False), ("A", "ready", True), ("B", "ready", True)]
 
 
+def test_analyses_share_one_stored_history_until_the_log_changes(spark, monkeypatch):
+    builds, build = [], sh.backfill_by_load_day
+    monkeypatch.setattr(sh, "backfill_by_load_day", lambda *args: builds.append(args[-1]) or build(*args))
+    data = new_run_dir(spark, "t_shared")
+    # made-up log: A passes through three states, the last of which is logged later
+    rows = [("A", "analysis", _ts(1), _ts(1)), ("A", "in_progress", _ts(2), _ts(2)), ("A", "ready", _ts(3), _ts(3))]
+    _log(spark, rows[:2]).write.parquet(f"{data}/sample_log.parquet")
+    transitions = lambda: [tuple(r) for r in sh.run_status_transitions(spark, data).collect()]
+    assert transitions() == transitions() == [("analysis", "in_progress", 1)]
+    assert sh.run_status_dwell_times(spark, data).count() == 1 and sh.run_missed_sample_states(spark, data).count() == 0
+    assert len(builds) == 1
+    _log(spark, rows[2:]).write.mode("append").parquet(f"{data}/sample_log.parquet")
+    assert sorted(transitions()) == [("analysis", "in_progress", 1), ("in_progress", "ready", 1)]
+    assert len(builds) == 2
+
+
 def test_a_label_used_again_on_a_grown_log(spark, odd):
     log = read_table(spark, odd, "sample_log")
     part = log.where(F.col("loaded_at") < "2024-05-01")
