@@ -8,9 +8,9 @@ texts are read in overlapping windows: every id is scored once, and all but a te
 least the overlap before them.
 
 All training texts count. Frequencies of ids, and of ids near or after others, are counted by
-the tasks that hold the texts and summed. The attention layer first learns from a sample of
-windows out of all texts. Each task then goes on with a fixed share of its own windows, and the
-weights that the tasks end with are averaged.
+the tasks that hold the texts and summed. The attention layer gets its first weights from some
+windows out of all texts. Each task then goes on with all of its own windows, and the weights that
+the tasks end with are averaged.
 
 Beside it stands a baseline: word frequencies counted over all training documents. Each
 task lists the distinct words of a chunk of documents once; the counts are summed over the
@@ -322,12 +322,12 @@ def _counted(size: int, add: Callable) -> Callable:
 
 
 def train_attention_model(
-    examples: DataFrame, tokenizer_dir: str, steps: int = 1500, first_windows: int = 150_000, share: float = 1 / 32, company: int = 64
+    examples: DataFrame, tokenizer_dir: str, steps: int = 1500, first_windows: int = 150_000, share: float = 1, company: int = 64
 ) -> AttentionModel:
     """Fit on all rows ``(doc, text)`` with a text.
 
-    The attention layer takes ``steps`` steps on about ``first_windows`` windows; each task then
-    learns from a ``share`` of its own. Ids are grouped by how often the ``company`` most frequent
+    The attention layer starts with ``steps`` steps on about ``first_windows`` windows; each task then
+    learns from all its windows, or from a ``share`` of them. Ids are grouped by how often the ``company`` most frequent
     ones stand near them. Without rows the model is near uniform.
     """
     size = subwords(tokenizer_dir).bpe.n_vocab
@@ -353,14 +353,13 @@ def train_attention_model(
     counts = _summed(texts, kind, cells, _counted(cells, model.count))
     model.learn_after(counts[n_groups * size :].reshape(-1, n_groups))
 
-    def windows_of(blocks: Iterator, part: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows_of(blocks: Iterator, part: float, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        found = [model.examples(ids, begin, part, rng) for ids, begin in blocks]
-        none = np.zeros((0, WINDOW), np.int32), np.zeros((0, WINDOW - OVERLAP), np.int32)
-        return tuple(np.concatenate(f) for f in zip(none, *found))
+        return (model.examples(ids, begin, part, rng) for ids, begin in blocks)
 
     def sample(blocks: Iterator) -> tuple[list[bytes], list[bytes]]:
-        return tuple([row.tobytes() for row in m] for m in windows_of(blocks, first_windows / max(1, n_windows), 3))
+        found = list(windows_of(blocks, first_windows / max(1, n_windows), 3))
+        return tuple([row.tobytes() for block in found for row in block[i]] for i in (0, 1))
 
     picked = _per_task(texts, kind, sample, "inputs binary, groups binary").toArrow()
     inputs, groups = (np.frombuffer(b"".join(picked[c].to_pylist()), np.int32).reshape(len(picked), -1 if len(picked) else 1) for c in ("inputs", "groups"))
@@ -369,11 +368,14 @@ def train_attention_model(
     n_weights = sum(w.size for w in model.p.values())
 
     def learn(blocks: Iterator) -> np.ndarray:
-        inputs, groups = windows_of(blocks, share, 4)
-        if len(inputs):
-            model.fit(inputs, groups, -(-len(inputs) // 96), rate=0.002)
+        learned = 0
+        for inputs, groups in windows_of(blocks, share, 4):
+            if len(inputs):
+                # As many steps as show every window once.
+                model.fit(inputs, groups, -(-len(inputs) // 384), batch=384, rate=0.004)
+                learned += len(inputs)
         # Tasks weigh by their windows, whose number stands last.
-        return len(inputs) * np.concatenate([*(w.ravel() for w in model.p.values()), [1.0]])
+        return learned * np.concatenate([*(w.ravel() for w in model.p.values()), [1.0]])
 
     *weights, seen = _summed(texts, kind, n_weights + 1, learn)
     if seen:
