@@ -1,6 +1,6 @@
 """Keep one row per key.
 
-Both operators are a single grouped ``min_by`` rather than ``row_number()`` over a
+Both operators are a single grouped minimum rather than ``row_number()`` over a
 window: Spark computes a partial result on the map side before the shuffle, so the
 shuffle carries at most one row per key per task and a hot key holding a large share
 of the input costs no more than any other key.
@@ -23,11 +23,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str, ties: Sequence[s
     Ties go to the smallest ``ties`` values in order, NULL last. Exact repeats collapse.
     Columns not in ``keys``, ``ts`` or ``ties`` are dropped.
     """
+    # The order holds every value of the row, so its minimum is the row: nothing is sorted or
+    # shuffled twice over.
     order = latest_first_key(F.col(ts), *[F.col(t) for t in ties])
-    payload = [c for c in [ts, *ties] if c not in keys]
-    best = F.min_by(F.struct(*[F.col(c) for c in payload]), order).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
+    out = df.groupBy(*keys).agg(F.min(F.struct(order.alias("order"), F.col(ts).alias("at"))).alias("_best"))
+    kept = [F.col("_best.at").alias(ts), *[F.col(f"_best.order.{t}").alias(t) for t in ties if t not in keys]]
+    return out.select(*keys, *kept)
 
 
 def best_per_key(

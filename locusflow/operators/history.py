@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from locusflow.functions.ordering import latest_first_key, wall_clock_text
+from locusflow.functions.ordering import wall_clock_text
+from locusflow.operators.dedup import latest_per_key
 
 VERSION_COLUMNS = ["scd_id", "scd_updated_at", "valid_from", "valid_to"]
 
@@ -105,7 +106,8 @@ def replay_snapshots(
     in ``history``; their rows only seed the state.
 
     Per key the work is proportional to the number of runs, never to the number of
-    rows: rows are first reduced to the best row per (key, run) on the map side.
+    rows: rows are first reduced to the best row per (key, run) on the map side. Those and
+    the open versions then meet in one window per key.
 
     With ``changes_only`` only the versions the runs touched are returned (every open
     version after them and those they closed); ``history`` then needs only its open
@@ -115,45 +117,41 @@ def replay_snapshots(
     r = F.col(run)
     if done_through is not None:
         r = F.when(r <= F.lit(done_through), F.lit(done_through)).otherwise(r)
-    tagged = rows.select(*columns, r.alias("_run"))
-    order = latest_first_key(F.col(ts), *[F.col(t) for t in ties])
-    best = tagged.groupBy(key, "_run").agg(
-        F.min(F.struct(order.alias("o"), F.struct(*[F.col(c) for c in columns]).alias("p"))).alias("b")
+    others = [c for c in columns if c not in (key, ts, *ties)]
+    best = latest_per_key(rows.withColumn("_run", r), [key, "_run"], ts, [*ties, *others])
+    states = best.select(
+        *columns, "_run", F.col(ts).alias("_ts"), F.lit(False).alias("_stored"),
+        F.lit(None).cast("string").alias("_id"), F.lit(None).cast("timestamp_ntz").alias("_from"),
     )
-    per_key = Window.partitionBy(key).orderBy("_run")
-    running = best.select(
-        key, "_run", F.min("b").over(per_key.rowsBetween(Window.unboundedPreceding, 0)).alias("b")
-    ).select(key, "_run", F.col("b.p").alias("p"))
-    running = running.withColumn("_prev", F.lag(f"p.{ts}").over(per_key))
-
     if history is not None:
-        open_ts = history.where(F.col("valid_to").isNull()).groupBy(key).agg(F.max("scd_updated_at").alias("_open"))
-        running = running.join(open_ts, key, "left")
-    else:
-        running = running.withColumn("_open", F.lit(None).cast("timestamp_ntz"))
-    new_ts = F.col(f"p.{ts}")
+        # Open versions come before all runs. Their id and start follow from their time, as a
+        # rule, and are then not shuffled.
+        moment = F.col("scd_updated_at")
+        states = states.unionByName(history.where(F.col("valid_to").isNull()).select(
+            *columns, F.lit(None).cast(states.schema["_run"].dataType).alias("_run"), moment.alias("_ts"), F.lit(True).alias("_stored"),
+            F.when(F.col("scd_id") != version_id(F.col(key), moment), F.col("scd_id")).alias("_id"),
+            F.when(F.col("valid_from") != moment, F.col("valid_from")).alias("_from"),
+        ))
+
+    # The current row changes at runs whose best row is later than all before it. A NULL
+    # time stays the latest, so it ends a key's changes.
+    per_key = Window.partitionBy(key).orderBy("_run")
+    earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    undated = F.max(F.col("_ts").isNull() & ~F.col("_stored")).over(earlier)
     opens = (
-        new_ts.isNotNull()
-        & (F.col("_prev").isNull() | (new_ts > F.col("_prev")))
-        & (F.col("_open").isNull() | (new_ts > F.col("_open")))
+        ~F.col("_stored") & F.col("_ts").isNotNull() & ~F.coalesce(undated, F.lit(False))
+        & F.coalesce(F.col("_ts") > F.max("_ts").over(earlier), F.lit(True))
     )
     if done_through is not None:
         opens = opens & (F.col("_run") > F.lit(done_through))
-    fresh = running.where(opens).select("_run", *[F.col(f"p.{c}").alias(c) for c in columns])
-    fresh = fresh.select(
+    touched = states.withColumn("_opens", opens).where("_opens OR _stored")
+    touched = touched.withColumn("_opened_at", F.when(F.col("_opens"), F.col("_ts"))).select(
         *columns,
-        version_id(F.col(key), F.col(ts)).alias("scd_id"),
-        F.col(ts).alias("scd_updated_at"),
-        F.col(ts).alias("valid_from"),
-        F.lead(ts).over(Window.partitionBy(key).orderBy("_run")).alias("valid_to"),
-    )
-    if history is None:
-        return fresh
-    first_new = fresh.groupBy(key).agg(F.min("valid_from").alias("_first"))
-    closed = history.where(F.col("valid_to").isNotNull()).select(*columns, *VERSION_COLUMNS)
-    still_open = history.where(F.col("valid_to").isNull()).join(first_new, key, "left").select(
-        *columns, *VERSION_COLUMNS[:3], F.coalesce("valid_to", "_first").alias("valid_to")
+        F.coalesce("_id", version_id(F.col(key), F.col("_ts"))).alias("scd_id"),
+        F.col("_ts").alias("scd_updated_at"),
+        F.coalesce("_from", "_ts").alias("valid_from"),
+        F.expr(f"lead(_opened_at) IGNORE NULLS OVER (PARTITION BY `{key}` ORDER BY _run)").alias("valid_to"),
     )
-    if changes_only:
-        return still_open.unionByName(fresh)
-    return closed.unionByName(still_open).unionByName(fresh)
+    if history is None or changes_only:
+        return touched
+    return history.where(F.col("valid_to").isNotNull()).select(*columns, *VERSION_COLUMNS).unionByName(touched)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locusflow.functions.ordering import epoch_micros, ntz_literal
-from locusflow.operators.dedup import latest_per_key
 from locusflow.operators.history import VERSION_COLUMNS, replay_snapshots, run_changes
 from locusflow.plans.samples import (
     SAMPLE_COLUMNS,
@@ -195,10 +194,10 @@ def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_pe
     is a run labelled with its last day, which stores the open versions after it and the
     versions it closed. Each run has a fixed cost (a few jobs), so runs are kept coarse
     (a year by default): the chunk size only sets how much work a restart repeats,
-    not the result. Next to it the job keeps the latest row of
-    every sample so far (``_state``), so a chunk reads only the log rows loaded in its
-    own days (a load-time range that Parquet statistics can skip to) plus that compact
-    state, never the whole log again. The newest load day may still receive rows, so its
+    not the result. A chunk reads only the log rows loaded in its own days (a load-time
+    range that Parquet statistics can skip to) and the open versions, which tell the latest
+    time of every sample. Only samples with a row without a time, which stays their latest one,
+    are kept apart (``_state``). The newest load day may still receive rows, so its
     run is provisional: the next job replays that day. After a stop the job resumes from
     the newest settled day, so no day is applied twice or skipped.
     """
@@ -228,23 +227,16 @@ def backfill_by_load_day(spark: SparkSession, log: DataFrame, root: str, days_pe
         chunk = keyed.where(loaded).select(*SAMPLE_COLUMNS, F.to_date("loaded_at").alias("_day"))
         if done is not None:
             seen = state if state is not None else keyed.where(F.col("loaded_at") < _day_start(start))
-            chunk = chunk.unionByName(seen.select(*SAMPLE_COLUMNS, F.lit(done).alias("_day")))
-        # The latest row per (sample, day) is all that the runs and the carried state
-        # need; it is computed once and kept for both.
-        daily = latest_per_key(chunk, ["sample_id", "_day"], "updated_at", ties).persist()
-        try:
-            changes = replay_snapshots(
-                opened, daily, "sample_id", "updated_at", ties, "_day", SAMPLE_COLUMNS, done_through=done,
-                changes_only=True,
-            )
-            if not newest:
-                carried = latest_per_key(daily, ["sample_id"], "updated_at", ties)
-                # The state before it stays, should this run stop before its history is stored.
-                earlier = complete_versions(spark, state_root)[:-1]
-                state = spark.read.parquet(write_version(carried, state_root, end.isoformat(), replaces=earlier))
-            write_run(changes.select(*HISTORY_COLUMNS), root, end.isoformat(), provisional=newest)
-        finally:
-            daily.unpersist()
+            chunk = chunk.unionByName(seen.where(F.col("updated_at").isNull()).select(*SAMPLE_COLUMNS, F.lit(done).alias("_day")))
+        changes = replay_snapshots(
+            opened, chunk, "sample_id", "updated_at", ties, "_day", SAMPLE_COLUMNS, done_through=done, changes_only=True
+        )
+        if not newest:
+            undated = latest_samples(chunk.where(F.col("updated_at").isNull()))
+            # The state before it stays, should this run stop before its history is stored.
+            earlier = complete_versions(spark, state_root)[:-1]
+            state = spark.read.parquet(write_version(undated, state_root, end.isoformat(), replaces=earlier))
+        write_run(changes.select(*HISTORY_COLUMNS), root, end.isoformat(), provisional=newest)
         opened = read_open(spark, root)
         done, start = end, end + datetime.timedelta(days=1)
     return read_full_history(spark, root)

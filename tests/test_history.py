@@ -116,6 +116,17 @@ def _ts(day):
     return datetime.datetime(2024, 1, day)
 
 
+def test_replay_shuffles_rows_twice_and_open_versions_once(spark, odd, capsys):
+    log = read_table(spark, odd, "sample_log").where("sample_id IS NOT NULL").withColumn("day", F.to_date("loaded_at"))
+    opened = sh.scheduled_history(spark, log, new_run_dir(spark, "t_hist"), sh.SCHEDULED_CUTOFFS[:1])
+    ties = ["analysis_id", "disease", "sample_type", "status"]
+    changes = replay_snapshots(opened, log, "sample_id", "updated_at", ties, "day", SAMPLE_COLUMNS, datetime.date(2024, 2, 29), changes_only=True)
+    capsys.readouterr()
+    changes.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+
+
 def test_replay_equals_run_by_run(spark):
     # made-up log: A moves on, an older row arrives late, B gets a NULL time, C ties
     rows = [
