@@ -7,8 +7,10 @@ import pytest
 
 from locusflow.functions.ordering import epoch_micros, from_epoch_micros
 from locusflow.operators.nearest import nearest_not_above
+from locusflow.plans import sample_audit
 from locusflow.plans.sample_audit import SAMPLE_AUDIT_HISTORY_SQL, audit_history, run_sample_audit_history
 from locusflow.plans.samples import LOG_COLUMNS
+from locusflow.sources.tables import read_table
 from tests.compare import assert_same_rows
 
 
@@ -39,7 +41,15 @@ def test_audit_history_of_shuffled_loads(spark, tmp_path):
     log.coalesce(1).write.parquet(f"{tmp_path}/log")
     (part,) = (tmp_path / "log").glob("*.parquet")
     part.rename(tmp_path / "sample_log.parquet")
-    assert_same_rows(audit_history(log), str(tmp_path), SAMPLE_AUDIT_HISTORY_SQL)
+    for small in (300, 195, 0):  # both samples whole, perhaps one of them, none
+        assert_same_rows(audit_history(log, small), str(tmp_path), SAMPLE_AUDIT_HISTORY_SQL)
     assert audit_history(log.limit(0)).count() == 0
     same = log.where("updated_at IS NOT NULL").select("updated_at", from_epoch_micros(epoch_micros(log.updated_at)).alias("back"))
     assert same.where("NOT updated_at <=> back").count() == 0
+
+
+def test_samples_with_few_rows_are_shuffled_once(spark, odd, capsys):
+    periods = sample_audit._periods(sample_audit._changes_of_small_samples(read_table(spark, odd, "sample_log")))
+    capsys.readouterr()
+    periods.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
