@@ -79,7 +79,11 @@ def publish_gene_mart(spark: SparkSession, staged: DataFrame, report: DataFrame)
 
 
 def resolve_symbols(listed: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The approved gene behind each listed symbol: resolved, ambiguous, retired or unknown."""
+    """The approved gene behind each listed symbol: resolved, ambiguous, retired or unknown.
+
+    Answers are complete before they meet the list, so its rows are only ever grouped by symbol and
+    unknown ones don't gather in one task.
+    """
     is_from = {s: F.col("source") == s for s in ("primary", "synonym", "outdated")}
     holders = symbols.where(F.col("gene_symbol") != "").groupBy("gene_symbol").agg(
         F.count(F.lit(1)).alias("all"),
@@ -89,12 +93,15 @@ def resolve_symbols(listed: DataFrame, symbols: DataFrame) -> DataFrame:
     best = F.when(F.col("primary.genes") > 0, F.col("primary")).when(F.col("synonym.genes") > 0, F.col("synonym")).otherwise(F.col("outdated"))
     holders = holders.select(F.col("gene_symbol").alias("held"), "all", best.alias("best")).select("held", "all", "best.*")
     current = symbols.where(is_from["primary"]).groupBy(F.col("hgnc_id").alias("id")).agg(F.min("gene_symbol").alias("current_symbol"))
-    found = listed.join(holders, F.col("symbol") == F.col("held"), "left").withColumn("hgnc_id", F.when(F.col("genes") == 1, F.col("gene")))
+    one = F.col("genes") == 1
+    answers = holders.join(current, F.col("gene") == F.col("id"), "left").select(
+        "held", "all", "genes", "source", F.when(one, F.col("gene")).alias("hgnc_id"), F.when(one, F.col("current_symbol")).alias("current_symbol")
+    )
     outcome = (
         F.when(F.col("held").isNull(), "unknown").when(F.col("genes") > 1, "ambiguous")
         .when(F.col("source") == "outdated", "retired").otherwise("resolved")
     )
-    return found.join(current, F.col("hgnc_id") == F.col("id"), "left").select(
+    return listed.join(answers, F.col("symbol") == F.col("held"), "left").select(
         "query_id", "symbol", outcome.alias("outcome"), "source", F.coalesce("genes", F.lit(0)).alias("genes"),
         F.coalesce(F.col("all") - F.col("genes"), F.lit(0)).alias("other_genes"), "hgnc_id", "current_symbol",
     )

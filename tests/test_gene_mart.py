@@ -128,3 +128,26 @@ def test_models_of_a_release_are_published_together(spark):
     with pytest.raises(ValueError, match="unique"):
         publish_releases(spark, apply_releases(spark, _land(spark, files), new_run_dir(spark, "t_releases")), root)
     assert sorted(r.gene_symbol for r in read_model(spark, root, "int_parsed_gene_names").collect()) == ["A2", "C"]
+
+
+@pytest.mark.parametrize("dated", [False])
+def test_unknown_symbols_are_spread_over_tasks(spark, dated):
+    # made-up list: no gene has any of its symbols but one
+    day = datetime.date(2024, 1, 5)
+    listed = spark.createDataFrame([(i, f"S{i}", day) for i in range(1000)], "query_id bigint, symbol string, used_on date")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        if dated:
+            versions = "hgnc_id string, symbol string, status string, valid_from date, valid_to date"
+            got = resolve_dated_symbols(listed, spark.createDataFrame([("H:1", "S1", "Approved", day, None)], versions))
+        else:
+            got = gene_mart.resolve_symbols(listed, spark.createDataFrame([(1, "S1", "primary")], "hgnc_id bigint, gene_symbol string, source string"))
+        tasks = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+        assert got.where("hgnc_id IS NOT NULL").count() == 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(tasks) == 1000 and max(tasks) < 500
