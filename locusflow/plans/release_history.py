@@ -118,7 +118,8 @@ def version_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def resolve_dated_symbols(listed: DataFrame, history: DataFrame) -> DataFrame:
     """The gene that each listed symbol named on the day it was used, and its symbol now.
 
-    Answers are found once per symbol and day, however often the list repeats them.
+    Answers are found once per symbol and day, however often the list repeats them. They are complete
+    before they meet the list, so neither a frequent symbol nor unknown ones gather in one task.
     """
     approved = history.where(F.col("status") == APPROVED).select("hgnc_id", "symbol", "valid_from", "valid_to")
     named = approved.where(F.col("symbol") != "")
@@ -130,8 +131,11 @@ def resolve_dated_symbols(listed: DataFrame, history: DataFrame) -> DataFrame:
     now = named.where(F.col("valid_to").isNull()).groupBy("symbol").agg(*genes("now"))
     one = lambda suffix: F.when(F.col(f"genes_{suffix}") == 1, F.col(f"gene_{suffix}"))
     current = approved.where(F.col("valid_to").isNull()).select(F.col("hgnc_id").alias("id"), F.col("symbol").alias("current_symbol"))
-    found = listed.join(then, ["symbol", "used_on"], "left").join(now, "symbol", "left").withColumn("hgnc_id", one("then"))
-    return found.join(current, F.col("hgnc_id") == F.col("id"), "left").select(
-        "query_id", "symbol", "used_on", F.coalesce("genes_then", F.lit(0)).alias("genes_then"), "hgnc_id", "current_symbol",
+    answers = asked.join(then.join(current, F.col("gene_then") == F.col("id"), "left"), ["symbol", "used_on"], "left").join(now, "symbol", "left")
+    answers = answers.select(
+        F.col("symbol").alias("asked"), F.col("used_on").alias("day"), F.coalesce("genes_then", F.lit(0)).alias("genes_then"),
+        one("then").alias("hgnc_id"), F.when(F.col("genes_then") == 1, F.col("current_symbol")).alias("current_symbol"),
         F.coalesce("genes_now", F.lit(0)).alias("genes_now"), one("now").alias("hgnc_id_now"),
     )
+    same = F.col("symbol").eqNullSafe(F.col("asked")) & F.col("used_on").eqNullSafe(F.col("day"))
+    return listed.join(answers, same, "left").select("query_id", "symbol", "used_on", *answers.columns[2:])

@@ -130,7 +130,7 @@ def test_models_of_a_release_are_published_together(spark):
     assert sorted(r.gene_symbol for r in read_model(spark, root, "int_parsed_gene_names").collect()) == ["A2", "C"]
 
 
-@pytest.mark.parametrize("dated", [False])
+@pytest.mark.parametrize("dated", [False, True])
 def test_unknown_symbols_are_spread_over_tasks(spark, dated):
     # made-up list: no gene has any of its symbols but one
     day = datetime.date(2024, 1, 5)
