@@ -77,7 +77,8 @@ def current_manifest(spark: SparkSession, root: str) -> Manifest:
 def write_folder(df: DataFrame, root: str, label: str, partition_by: str | None = None) -> str:
     """Write ``df`` to a new folder of the dataset, which no manifest names yet; return its path."""
     path = f"{root}/{label}--{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
+    # Zstandard also shrinks ids written as hexadecimal digits, which Snappy leaves as they are.
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     _written.add(path)
     return path

@@ -160,6 +160,7 @@ def test_runs_store_only_what_they_touch(spark, odd):
     log = read_table(spark, odd, "sample_log")
     root = new_run_dir(spark, "t_hist")
     hist = sh.scheduled_history(spark, log, root, sh.SCHEDULED_CUTOFFS)
+    assert all(file.endswith(".zstd.parquet") for file in hist.inputFiles())
     # every version is in the part of the month it ended in, or in that of the open ones
     parts = read_parts(spark, root)
     assert sum(rows.count() for rows in parts.values()) == hist.count() and len(parts) > 3
