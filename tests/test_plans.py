@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from locusflow.operators.asof import attach_versions
 from locusflow.plans import gene_analytics, genes, samples
 from locusflow.sources.tables import read_table
 
@@ -41,6 +42,14 @@ def test_one_exchange_for_keyed_reductions(spark, tiny):
     assert _hash_exchanges(_plan(samples.latest_samples(read_table(spark, tiny, "sample_log")))) == 1
 
 
+def test_versions_are_shuffled_once_before_they_meet_rows(spark):
+    rows = spark.createDataFrame([], "sample_id string, updated_at timestamp_ntz, status string")
+    history = spark.createDataFrame([], "sample_id string, status string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    # The days asked for, the versions by key, and both sides of the join.
+    attached = attach_versions(rows.select("sample_id", "updated_at"), history, "sample_id", "updated_at", {"status": "status"})
+    assert _hash_exchanges(_plan(attached)) == 4
+
+
 def test_no_python_evaluation(spark, tiny):
     staged = genes.staged_genes_from(spark, tiny)
     log = read_table(spark, tiny, "sample_log")
