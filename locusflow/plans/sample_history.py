@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locusflow.functions.ordering import epoch_micros, ntz_literal
+from locusflow.operators.asof import versions_by_day
 from locusflow.operators.history import VERSION_COLUMNS, replay_snapshots, run_changes
 from locusflow.plans.samples import (
     SAMPLE_COLUMNS,
@@ -299,17 +300,16 @@ def missed_states(log: DataFrame, history: DataFrame) -> DataFrame:
     """
     states = log.where(F.col("sample_id").isNotNull() & F.col("updated_at").isNotNull())
     states = states.select("sample_id", F.to_date("updated_at").alias("day"), "updated_at", "status")
-    version = F.struct("valid_from", "valid_to", "status")
-    begun = history.select("sample_id", F.to_date("valid_from").alias("day"), version.alias("v"))
-    days = states.select("sample_id", "day").distinct().withColumn("v", F.lit(None).cast(begun.schema["v"].dataType))
-    per_day = begun.unionByName(days).groupBy("sample_id", "day").agg(F.collect_list("v").alias("begun"), F.max("v").alias("last"))
-    earlier = Window.partitionBy("sample_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select("sample_id", "day", F.array_append("begun", F.last("last", True).over(earlier)).alias("versions"))
+    days = states.select(F.col("sample_id").alias("_key"), F.col("day").alias("_day"))
+    per_day = versions_by_day(days, history, "sample_id", F.struct("valid_from", "valid_to", "status"))
+    per_day = per_day.select(F.col("_key").alias("sample_id"), F.col("_day").alias("day"), F.col("_versions").alias("versions"))
     at = F.col("updated_at")
     holding = lambda v: (v["valid_from"] <= at) & (v["valid_to"].isNull() | (at < v["valid_to"]))
     recorded = F.exists("versions", lambda v: v.isNotNull() & (v["valid_from"] == at) & v["status"].eqNullSafe(F.col("status")))
-    missed = states.distinct().join(per_day, ["sample_id", "day"]).where(~F.coalesce(recorded, F.lit(False)))
-    return missed.select("sample_id", "updated_at", "status", F.get(F.filter("versions", holding), F.lit(0))["status"].alias("recorded_status"))
+    missed = states.join(per_day, ["sample_id", "day"]).where(~F.coalesce(recorded, F.lit(False)))
+    held = F.get(F.filter("versions", holding), F.lit(0))["status"].alias("recorded_status")
+    # Most states are recorded, so repeats are only removed from the others.
+    return missed.select("sample_id", "updated_at", "status", held).distinct()
 
 
 def sample_checks(current: DataFrame) -> DataFrame:

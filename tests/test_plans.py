@@ -3,7 +3,7 @@ import re
 import pytest
 
 from locusflow.operators.asof import attach_versions
-from locusflow.plans import gene_analytics, genes, samples
+from locusflow.plans import gene_analytics, genes, sample_history, samples
 from locusflow.sources.tables import read_table
 
 
@@ -48,6 +48,8 @@ def test_versions_are_shuffled_once_before_they_meet_rows(spark):
     # The days asked for, the versions by key, and both sides of the join.
     attached = attach_versions(rows.select("sample_id", "updated_at"), history, "sample_id", "updated_at", {"status": "status"})
     assert _hash_exchanges(_plan(attached)) == 4
+    # One more for states that are logged twice.
+    assert _hash_exchanges(_plan(sample_history.missed_states(rows, history))) == 5
 
 
 def test_no_python_evaluation(spark, tiny):
