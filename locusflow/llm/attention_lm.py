@@ -20,7 +20,7 @@ corpus and joined back to the chunks, so a word travels once per chunk and not o
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +71,7 @@ def _add_near(total: np.ndarray, ids: np.ndarray, begin: np.ndarray, frequent: n
     column = place[spread[at]]
     for gap in (*range(-NEAR, 0), *range(1, NEAR + 1)):
         other = spread[at + gap]
-        np.add.at(total, (other * own + column)[other < size], 1.0)
+        np.add.at(total, (other * own + column)[other < size], 1)
 
 
 def _alike(near: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
@@ -129,10 +129,10 @@ class AttentionModel:
     def count(self, total: np.ndarray, ids: np.ndarray, begin: np.ndarray) -> None:
         """Add to ``total`` how often each id follows each group, then each group each last id."""
         size, groups = len(self.group), self.p["out"].shape[1]
-        np.add.at(total, self.last_groups(ids, begin) * size + ids, 1.0)
+        np.add.at(total, self.last_groups(ids, begin) * size + ids, 1)
         last = np.r_[_START, self.input[ids[:-1]]].astype(np.int64)
         last[begin[:-1]] = _START
-        np.add.at(total[groups * size :], last * groups + self.group[ids], 1.0)
+        np.add.at(total[groups * size :], last * groups + self.group[ids], 1)
 
     def learn_after(self, after: np.ndarray, prior: float = 10) -> None:
         """Set each group's chance after each last id, from which the attention layer starts.
@@ -277,12 +277,24 @@ def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, which
 
 
-def _per_task(texts: DataFrame, kind: np.dtype, work: Callable, schema: str) -> DataFrame:
+def numbered_parts(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct values of all arrays in order, and for each array the places of its values among them.
+
+    Each array is numbered by itself before the next is asked for, so the values are never held all at once.
+    """
+    each = [_numbered(values) for values in parts]
+    distinct = np.unique(np.concatenate([own for own, _ in each]))
+    for i, (own, which) in enumerate(each):
+        each[i] = np.searchsorted(distinct, own).astype(np.uint32)[which]
+    return distinct, each
+
+
+def _per_task(texts: DataFrame, kind: np.dtype, work: Callable, schema: str, block_bytes: int = 2 << 20) -> DataFrame:
     """The columns that ``work`` makes of each task's texts, given as ``(ids, begin)`` a block at a time."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            for _, part in _small(batch["ids"].to_pylist(), 2 << 20):
+            for _, part in _small(batch["ids"].to_pylist(), block_bytes):
                 each = [_numbers(t, kind) for t in part]
                 yield np.concatenate(each).astype(np.int64), np.r_[0, np.cumsum([len(x) for x in each])]
 
@@ -295,30 +307,31 @@ def _per_task(texts: DataFrame, kind: np.dtype, work: Callable, schema: str) ->
     return texts.select("ids").mapInArrow(run, schema)
 
 
-def _summed(texts: DataFrame, kind: np.dtype, size: int, work: Callable) -> np.ndarray:
+def _summed(texts: DataFrame, kind: np.dtype, size: int, work: Callable, block_bytes: int = 2 << 20) -> np.ndarray:
     """The sum over all tasks of the ``size`` numbers that ``work`` makes of a task's texts."""
 
     def filled(blocks: Iterator) -> tuple[np.ndarray, np.ndarray]:
         total = work(blocks)
         cell = np.flatnonzero(total)
-        return cell.astype(np.int32), total[cell]
+        return cell.astype(np.int32), total[cell].astype(np.float64)
 
-    sums = _per_task(texts, kind, filled, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    sums = _per_task(texts, kind, filled, "cell int, n double", block_bytes).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(size)
     total[sums["cell"].to_numpy()] = sums["n"].to_numpy()
     return total
 
 
-def _counted(size: int, add: Callable) -> Callable:
-    """Work for ``_summed``: ``add(total, ids, begin)`` counts each block."""
+def _counted(texts: DataFrame, kind: np.dtype, size: int, add: Callable) -> np.ndarray:
+    """The ``size`` counts over all texts, to which ``add(total, ids, begin)`` adds those of a block."""
 
     def work(blocks: Iterator) -> np.ndarray:
-        total = np.zeros(size)
+        # Each task holds all counts, so they and the blocks are kept small.
+        total = np.zeros(size, np.uint32)
         for ids, begin in blocks:
             add(total, ids, begin)
         return total
 
-    return work
+    return _summed(texts, kind, size, work, 1 << 18)
 
 
 def train_attention_model(
@@ -344,13 +357,13 @@ def train_attention_model(
     texts = stored(examples.where(F.col("text").isNotNull()).select("text").mapInArrow(encode, "ids binary, windows bigint"), "attention-lm")
     n_windows = texts.agg(F.coalesce(F.sum("windows"), F.lit(0))).first()[0]
 
-    uses = _summed(texts, kind, size, _counted(size, lambda total, ids, begin: np.add(total, np.bincount(ids, minlength=size), out=total)))
+    uses = _counted(texts, kind, size, lambda total, ids, begin: np.add.at(total, ids, 1))
     frequent = np.argsort(-uses, kind="stable")[:company]
-    near = _summed(texts, kind, size * company, _counted(size * company, lambda total, ids, begin: _add_near(total, ids, begin, frequent)))
+    near = _counted(texts, kind, size * company, lambda total, ids, begin: _add_near(total, ids, begin, frequent))
     model = AttentionModel(uses, near.reshape(size, company))
     n_groups = model.p["out"].shape[1]
     cells = n_groups * (size + _START + 1)
-    counts = _summed(texts, kind, cells, _counted(cells, model.count))
+    counts = _counted(texts, kind, cells, model.count)
     model.learn_after(counts[n_groups * size :].reshape(-1, n_groups))
 
     def windows_of(blocks: Iterator, part: float, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -401,25 +414,29 @@ def score_texts(docs: DataFrame, learns, model: AttentionModel, tokenizer_dir: s
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             learned = batch["learned"].to_numpy(zero_copy_only=False)
-            for first, texts in blocks(batch["text"].to_pylist(), 20 << 20):
+            for first, texts in blocks((t.as_py() for t in batch["text"]), 20 << 20):
                 chunk += 1
-                texts = [normalised(t) for t in texts]
-                scores, hashes, sizes = [], [np.zeros(1, np.uint64)], []
-                for _, part in _small(texts):
-                    ids, begin = _ids(part, tokenizer_dir)
-                    scores.append(np.add.reduceat(model.log_chances(ids, begin), begin[:-1]) / _LOG10)
-                    data, starts = joined(part)
-                    at, length, text = word_spans(data, starts)
-                    hashes.append(span_hashes(data, at, length))
-                    sizes.append(np.bincount(text, minlength=len(part)))
-                # The end token is the empty word: hash 0, once per text.
-                sizes = np.concatenate(sizes)
-                hashes = np.concatenate(hashes)
-                distinct, which = _numbered(hashes)
-                uses = learned[first : first + len(texts)]
-                n = np.bincount(which[1:][np.repeat(uses, sizes)], minlength=len(distinct))
-                n[0] += uses.sum()
-                edges = np.r_[0, np.cumsum(sizes)] + 1
+                scores, sizes = [], []
+
+                def hashes() -> Iterator[np.ndarray]:
+                    for _, part in _small(texts):
+                        part = [normalised(t) for t in part]
+                        ids, begin = _ids(part, tokenizer_dir)
+                        scores.append(np.add.reduceat(model.log_chances(ids, begin), begin[:-1]) / _LOG10)
+                        data, starts = joined(part)
+                        at, length, text = word_spans(data, starts)
+                        sizes.append(np.bincount(text, minlength=len(part)))
+                        # The end token is the empty word: hash 0, once per text.
+                        yield np.r_[np.uint64(0), span_hashes(data, at, length)]
+
+                distinct, parts = numbered_parts(hashes())
+                uses, n, words = learned[first : first + len(texts)], np.zeros(len(distinct), np.int64), []
+                n[0] = uses.sum()
+                for which, size in zip(parts, sizes):
+                    n += np.bincount(which[1:][np.repeat(uses[len(words) : len(words) + len(size)], size)], minlength=len(distinct))
+                    edges = np.r_[0, np.cumsum(size)] + 1
+                    words += [_planes(which[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+                del parts, which
                 none = lambda rows, kind: pa.nulls(rows, kind)
                 for at in range(0, len(distinct), 100000):
                     part = distinct[at : at + 100000].view(np.int64)
@@ -430,8 +447,8 @@ def score_texts(docs: DataFrame, learns, model: AttentionModel, tokenizer_dir: s
                 rows = len(texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(rows, chunk)), none(rows, pa.int64()), none(rows, pa.int64()), batch["doc"].slice(first, rows),
-                     batch["learned"].slice(first, rows), pa.array(np.diff(edges) + 1), pa.array(np.concatenate(scores)),
-                     pa.array([_planes(which[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())], names)
+                     batch["learned"].slice(first, rows), pa.array(np.concatenate(sizes) + 1), pa.array(np.concatenate(scores)),
+                     pa.array(words, pa.binary())], names)
 
     rows = docs.select(F.col(f"`{id_col}`").alias("doc"), F.col(f"`{text_col}`").alias("text"), learns.alias("learned"))
     schema = _SCORED.format(doc=dict(rows.dtypes)["doc"])
