@@ -38,28 +38,32 @@ def open_versions(current: DataFrame, key: str, ts: str) -> DataFrame:
     )
 
 
-def run_changes(opened: DataFrame | None, current: DataFrame, key: str, ts: str) -> DataFrame:
+def run_changes(opened: DataFrame | None, current: DataFrame, key: str, ts: str, only_current: bool = False) -> DataFrame:
     """Versions touched by one snapshot run: every open version after the run, and the
     versions the run closed. Versions closed before the run are not part of it.
 
     ``opened`` holds the open versions before the run (None on the first run);
-    ``current`` one row per key with a non-NULL key and ts.
+    ``current`` one row per key with a non-NULL key and ts. With ``only_current``, open versions
+    of keys that ``current`` lacks are left out.
     """
     if opened is None:
         return open_versions(current, key, ts)
     cols = current.columns
-    o = opened.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in cols + VERSION_COLUMNS]).alias("o"))
-    c = current.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in cols]).alias("c"))
-    j = o.join(c, "_k", "full_outer")
+    # The key travels and is sorted once, and an open version has no end yet.
+    others = [c for c in cols if c != key]
+    o = opened.select(F.col(key).alias("_k"), F.struct(*others, *VERSION_COLUMNS[:3]).alias("o"))
+    c = current.select(F.col(key).alias("_k"), F.struct(*others).alias("c"))
+    j = o.join(c, "_k", "right_outer" if only_current else "full_outer")
+    of = lambda side, names: [(F.col("_k") if x == key else F.col(f"{side}.{x}")).alias(x) for x in names]
 
     newer = F.col("c").isNotNull() & (F.col("o").isNull() | (F.col(f"c.{ts}") > F.col("o.scd_updated_at")))
     kept = F.struct(
-        *[F.col(f"o.{x}").alias(x) for x in cols + VERSION_COLUMNS[:3]],
-        F.when(F.col("o").isNotNull() & newer, F.col(f"c.{ts}")).otherwise(F.col("o.valid_to")).alias("valid_to"),
+        *of("o", cols + VERSION_COLUMNS[:3]),
+        F.when(F.col("o").isNotNull() & newer, F.col(f"c.{ts}")).alias("valid_to"),
     )
     fresh = F.struct(
-        *[F.col(f"c.{x}").alias(x) for x in cols],
-        version_id(F.col(f"c.{key}"), F.col(f"c.{ts}")).alias("scd_id"),
+        *of("c", cols),
+        version_id(F.col("_k"), F.col(f"c.{ts}")).alias("scd_id"),
         F.col(f"c.{ts}").alias("scd_updated_at"),
         F.col(f"c.{ts}").alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),

@@ -139,17 +139,17 @@ def start_history(
             batch.write.format("noop").mode("overwrite").save()
             return
         usable = batch.where(F.col("sample_id").isNotNull() & F.col("updated_at").isNotNull())
-        current = usable.select(*SAMPLE_COLUMNS).persist()
+        opened = read_newest(spark, opened_root, HISTORY_SCHEMA, _newest_open)
+        changes = run_changes(opened, usable.select(*SAMPLE_COLUMNS), "sample_id", "updated_at", only_current=True)
+        # Kept for the two tables that the batch adds to.
+        changes = changes.select(*HISTORY_SCHEMA.names).persist()
         try:
-            opened = read_newest(spark, opened_root, HISTORY_SCHEMA, _newest_open)
-            touched = opened.join(current.select("sample_id"), "sample_id", "left_semi")
-            changes = run_changes(touched, current, "sample_id", "updated_at").select(*HISTORY_SCHEMA.names)
             # The open versions are stored last: until then, the batch counts as not applied.
             if last_batch(spark, closed_root) < batch_id:
                 add_batch(changes.where(F.col("valid_to").isNotNull()), closed_root, batch_id, lambda closed: closed)
             add_batch(changes.where(F.col("valid_to").isNull()), opened_root, batch_id, _newest_open)
         finally:
-            current.unpersist()
+            changes.unpersist()
 
     stream = latest_changes(log_stream(spark, landing_dir, max_files_per_trigger))
     return _start(stream, checkpoint, available_now).foreachBatch(apply).start()

@@ -3,7 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from locusflow.operators.history import replay_snapshots, snapshot
+from locusflow.operators.history import open_versions, replay_snapshots, run_changes, snapshot
 from locusflow.plans import sample_history as sh
 from locusflow.plans.samples import SAMPLE_COLUMNS
 from locusflow.session import new_run_dir
@@ -127,6 +127,16 @@ def test_replay_shuffles_rows_twice_and_open_versions_once(spark, odd, capsys):
     assert plan.count("Exchange") == 2 and "Join" not in plan
 
 
+def test_a_run_over_changed_keys_leaves_out_the_others(spark):
+    rows = lambda *r: spark.createDataFrame([(k, _ts(day), v) for k, day, v in r], "k string, ts timestamp_ntz, v string")
+    opened = open_versions(rows(("a", 1, "old"), ("b", 1, "same"), ("c", 1, "other")), "k", "ts")
+    current = rows(("a", 2, "new"), ("b", 1, "same"), ("d", 2, "first"))
+    found = lambda **how: sorted((r.k, r.v, r.valid_from, r.valid_to) for r in run_changes(opened, current, "k", "ts", **how).collect())
+    changed = [("a", "new", _ts(2), None), ("a", "old", _ts(1), _ts(2)), ("b", "same", _ts(1), None), ("d", "first", _ts(2), None)]
+    assert found(only_current=True) == changed
+    assert found() == sorted([*changed, ("c", "other", _ts(1), None)])
+
+
 def test_replay_equals_run_by_run(spark):
     # made-up log: A moves on, an older row arrives late, B gets a NULL time, C ties
     rows = [
