@@ -29,9 +29,10 @@ _GENE_SCHEMA = StructType([StructField(c, StringType()) for c in RELEASE_COLUMNS
 
 def newest_gene_rows(rows: DataFrame) -> DataFrame:
     """Each gene's row in its newest release; of several the smallest by column, NULL last."""
-    order = F.struct(-F.unix_date("released"), *ascending_nulls_last_key(*[F.col(c) for c in RELEASE_COLUMNS]))
-    best = rows.where(F.col("hgnc_id").isNotNull()).groupBy("hgnc_id").agg(F.min_by(F.struct(*_GENE_SCHEMA.names), order).alias("r"))
-    return best.select("r.*")
+    # The order holds every value of the row, so its minimum is the row: no value is sorted or shuffled twice.
+    order = F.struct(-F.unix_date("released"), *ascending_nulls_last_key(*[F.col(c) for c in RELEASE_COLUMNS]), "released")
+    best = rows.where(F.col("hgnc_id").isNotNull()).groupBy("hgnc_id").agg(F.min(order).alias("r"))
+    return best.select(*[F.col(f"r.{c}") for c in _GENE_SCHEMA.names])
 
 
 def start_gene_symbols(

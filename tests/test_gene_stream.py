@@ -1,10 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from locusflow.plans.releases import RELEASE_COLUMNS
 from locusflow.session import new_run_dir
-from locusflow.streaming.genes import read_gene_symbols, start_gene_symbols
+from locusflow.streaming.genes import newest_gene_rows, read_gene_symbols, start_gene_symbols
 
 
 def _land(folder, name, *genes):
@@ -56,3 +57,15 @@ def test_a_malformed_file_changes_nothing(stream):
     with pytest.raises(Exception):
         run()
     assert read() == [(1, "A1", "primary")]
+
+
+def test_the_newest_row_is_shuffled_once_and_keeps_its_nulls(spark, capsys):
+    values = [F.lit(None).cast("string").alias(c) for c in RELEASE_COLUMNS if c not in ("hgnc_id", "symbol")]
+    rows = spark.createDataFrame([("HGNC:1", "OLD", "2023-01-01"), ("HGNC:1", "NEW", "2023-04-01"), ("HGNC:1", None, "2023-04-01")], "hgnc_id string, symbol string, day string")
+    newest = newest_gene_rows(rows.select("hgnc_id", "symbol", *values, F.to_date("day").alias("released")))
+    (row,) = newest.collect()
+    assert newest.columns == [*RELEASE_COLUMNS, "released"]
+    assert (row.symbol, row.status, str(row.released)) == ("NEW", None, "2023-04-01")
+    newest.explain()
+    # A minimum by an order would carry every value twice.
+    assert "min_by" not in capsys.readouterr().out
